@@ -71,6 +71,19 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(self.version_path(v))
 
+    def read_versions(self, versions: list[int], schema=None) -> DataFrame | None:
+        """The union of the given complete versions, or None when the list is empty."""
+        if not versions:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*[self.version_path(v) for v in versions])
+
+    def latest_before(self, version: int) -> int | None:
+        earlier = [v for v in self.versions() if v < version]
+        return earlier[-1] if earlier else None
+
     def write(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as ``version`` unless that version already exists complete.
 
