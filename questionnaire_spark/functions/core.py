@@ -98,6 +98,12 @@ def json_object_array(text: Column) -> Column:
     return F.when(framed & all_objects, elements)
 
 
+def json_array_framed(text: Column) -> Column:
+    """Whether text is framed as one JSON array: '[' first and ']' last, white space aside."""
+    return F.coalesce(text.rlike(rf"^{JSON_SPACE}*\[") & text.rlike(rf"\]{JSON_SPACE}*$"),
+                      F.lit(False))
+
+
 def is_json_object(json_text: Column) -> Column:
     """Whether JSON text produced by the JSON reader holds an object."""
     return F.coalesce(json_text.startswith("{"), F.lit(False))

@@ -200,7 +200,7 @@ def repeated_response_records(members: DataFrame) -> DataFrame:
     no insignificant white space), so the shuffle carries 32 bytes per record
     instead of the record; the group is bounded by one file's records.
     """
-    recs = parsed_response_elements(members).select(
+    recs = parsed_response_elements(members, with_text=True).select(
         "export_id", "member_pos", "record_pos",
         F.sha2(F.coalesce(qf.canonical_json(F.col("element")), F.col("element")), 256)
         .alias("h"))

@@ -16,7 +16,7 @@ from questionnaire_spark import functions as qf
 from questionnaire_spark import schemas
 from questionnaire_spark.operators.answers import ANSWER_KEY, all_answers, answer_rows
 from questionnaire_spark.operators.records import (
-    chosen_project_records, framed_members, parsed_response_elements, response_record_rows,
+    chosen_project_records, malformed_members, parsed_response_elements, response_record_rows,
 )
 from questionnaire_spark.operators.projects import filter_status, filter_template
 from questionnaire_spark.operators.snapshots import merge_snapshots
@@ -73,7 +73,7 @@ def export_inventory(exports: DataFrame, members: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_orphans"))
     missing = projects_without_responses(members).groupBy("export_id").agg(
         F.count(F.lit(1)).alias("n_missing"))
-    malformed = (framed_members(members).where(F.col("elements").isNull())
+    malformed = (malformed_members(members)
                  .groupBy("export_id").agg(F.count(F.lit(1)).alias("n_malformed")))
     counts = ["n_members", "n_project_lists", "n_response_files", "n_other", "n_bytes",
               "n_listed", "n_orphans", "n_missing", "n_malformed"]

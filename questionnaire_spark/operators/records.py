@@ -1,8 +1,7 @@
 """Parsing project lists and response files into records, with quarantine.
 
-Members are split into array elements once (``framed_members``); each element
-is then parsed against a declared all-text schema and its keys are cast by the
-integer rule. Unparseable members go to :func:`malformed_members`, records
+Each member's content is parsed once, straight into an array of records of a
+declared all-text schema, and keys are then cast by the integer rule. Unparseable members go to :func:`malformed_members`, records
 with a bad key to :func:`bad_keys`; neither ever reaches the typed outputs.
 Everything here is a per-row projection or ``posexplode``: no shuffle.
 """
@@ -14,27 +13,61 @@ from pyspark.sql import functions as F
 
 from questionnaire_spark import functions as qf
 from questionnaire_spark import schemas
-from questionnaire_spark.sources.members import framed_members
+from pyspark.sql.types import ArrayType
 
 
-def malformed_members(members: DataFrame) -> DataFrame:
-    """Project-list and response members that are not a JSON array of objects."""
-    return (framed_members(members).where(F.col("elements").isNull())
-            .select("export_id", "member_pos", "member", "n_bytes"))
-
+def parsed_members(members: DataFrame, kind: str) -> DataFrame:
+    """Members of one kind with their content parsed once into typed records.
 
-def _exploded(framed: DataFrame) -> DataFrame:
-    return (framed.where(F.col("elements").isNotNull())
-            .select("export_id", "archive", "member", "member_pos",
-                    F.posexplode("elements").alias("record_pos", "element")))
+    ``records`` is the top-level array parsed straight into the kind's
+    declared all-text record schema, or null when the member is malformed:
+    not UTF-8, not framed as one JSON array (a bare object or trailing text
+    is rejected), or holding an element that is not an object. ``elements``
+    holds each element's own JSON text; it is only computed by callers that
+    select it (quarantine of bad keys, exact-repeat detection).
+    """
+    schema = (schemas.PROJECT_RECORD_JSON if kind == "projects"
+              else schemas.RESPONSE_RECORD_JSON)
+    routed = members.where(qf.member_kind(F.col("member")) == kind)
+    # one projection per step, so the text is decoded and parsed once per member
+    decoded = routed.select(
+        "export_id", "archive", "member", "member_pos",
+        F.octet_length("content").cast("bigint").alias("n_bytes"),
+        qf.utf8_text(F.col("content")).alias("_text"))
+    parsed = decoded.select("*", F.from_json("_text", ArrayType(schema)).alias("_parsed"))
+    valid = (qf.json_array_framed(F.col("_text")) & F.col("_parsed").isNotNull()
+             & F.forall("_parsed", lambda r: r.isNotNull()))
+    return parsed.select(
+        "export_id", "archive", "member", "member_pos", F.lit(kind).alias("kind"), "n_bytes",
+        F.when(valid, F.col("_parsed")).alias("records"),
+        F.when(valid, F.from_json("_text", "array<string>")).alias("elements"))
 
 
-def parsed_project_elements(members: DataFrame) -> DataFrame:
-    """Every element of every parseable project list, keys cast, bad ones flagged."""
-    rec = F.from_json("element", schemas.PROJECT_RECORD_JSON)
-    return (_exploded(framed_members(members, "projects"))
-            .withColumn("rec", rec)
-            .select("export_id", "archive", "member", "member_pos", "record_pos", "element",
+def malformed_members(members: DataFrame) -> DataFrame:
+    """Project-list and response members that are not a JSON array of objects."""
+    def bad(kind):
+        return (parsed_members(members, kind).where(F.col("records").isNull())
+                .select("export_id", "member_pos", "member", "n_bytes"))
+    return bad("projects").unionByName(bad("responses"))
+
+
+def _exploded(parsed: DataFrame, with_text: bool) -> DataFrame:
+    cols = ["export_id", "archive", "member", "member_pos",
+            F.posexplode("records").alias("record_pos", "rec")]
+    out = parsed.where(F.col("records").isNotNull())
+    if with_text:
+        out = out.select(*cols, "elements").withColumn(
+            "element", F.get(F.col("elements"), F.col("record_pos"))).drop("elements")
+    else:
+        out = out.select(*cols)
+    return out
+
+
+def parsed_project_elements(members: DataFrame, with_text: bool = False) -> DataFrame:
+    """Every element of every parseable project list, keys cast (bad ones null)."""
+    extra = ["element"] if with_text else []
+    return (_exploded(parsed_members(members, "projects"), with_text)
+            .select("export_id", "archive", "member", "member_pos", "record_pos", *extra,
                     qf.strict_integer(F.col("rec.id")).alias("id"),
                     qf.strict_integer(F.col("rec.entity_id")).alias("entity_id"),
                     F.col("rec.entity_name").alias("entity_name"),
@@ -81,12 +114,11 @@ def chosen_project_records(members: DataFrame, keep_archive: bool = False) -> Da
     return project_records(selected, keep_archive)
 
 
-def parsed_response_elements(members: DataFrame) -> DataFrame:
-    """Every record of every parseable response file, project_id cast."""
-    rec = F.from_json("element", schemas.RESPONSE_RECORD_JSON)
-    return (_exploded(framed_members(members, "responses"))
-            .withColumn("rec", rec)
-            .select("export_id", "archive", "member", "member_pos", "record_pos", "element",
+def parsed_response_elements(members: DataFrame, with_text: bool = False) -> DataFrame:
+    """Every record of every parseable response file, project_id cast (bad ones null)."""
+    extra = ["element"] if with_text else []
+    return (_exploded(parsed_members(members, "responses"), with_text)
+            .select("export_id", "archive", "member", "member_pos", "record_pos", *extra,
                     qf.strict_integer(F.col("rec.project_id")).alias("project_id"),
                     F.col("rec.entity_name").alias("entity_name"),
                     qf.strict_integer(F.col("rec.section_id")).alias("section_id"),
@@ -134,5 +166,6 @@ def bad_keys(members: DataFrame) -> DataFrame:
                 .select(*cols, F.explode(F.filter(flagged, lambda x: x.isNotNull())).alias("b"))
                 .select(*cols, "b.field", "b.raw"))
 
-    return (failures(parsed_project_elements(members), ["id", "entity_id"])
-            .unionByName(failures(parsed_response_elements(members), ["project_id"])))
+    return (failures(parsed_project_elements(members, with_text=True), ["id", "entity_id"])
+            .unionByName(failures(parsed_response_elements(members, with_text=True),
+                                  ["project_id"])))
