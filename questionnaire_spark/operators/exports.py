@@ -16,7 +16,8 @@ from questionnaire_spark import functions as qf
 from questionnaire_spark import schemas
 from questionnaire_spark.operators.answers import ANSWER_KEY, all_answers, answer_rows
 from questionnaire_spark.operators.records import (
-    chosen_project_records, malformed_members, parsed_response_elements, response_record_rows,
+    bad_keys, chosen_project_records, malformed_members, parsed_response_elements,
+    response_record_rows,
 )
 from questionnaire_spark.operators.projects import filter_status, filter_template
 from questionnaire_spark.operators.snapshots import merge_snapshots
@@ -162,6 +163,22 @@ def load_export(members: DataFrame) -> DataFrame:
         "section_name", "subsection_id", "subsection_name", "updated_at", "response")
 
 
+def load_rejects(members: DataFrame) -> DataFrame:
+    """What loading leaves out, with the reason: malformed members and bad key fields.
+
+    One row per malformed project-list or response member (reason
+    'malformed', record_pos null) and per bad key of a parsed record
+    (reason 'bad_<field>', with the field's raw JSON text).
+    """
+    malformed = malformed_members(members).select(
+        "export_id", "member_pos", F.lit(None).cast("int").alias("record_pos"),
+        F.lit("malformed").alias("reason"), F.lit(None).cast("string").alias("raw"))
+    keys = bad_keys(members).select(
+        "export_id", "member_pos", "record_pos", F.concat(F.lit("bad_"), "field").alias("reason"),
+        "raw")
+    return malformed.unionByName(keys)
+
+
 def selected_projects(members: DataFrame, template: str, status: str = "Completed"
                       ) -> DataFrame:
     """Current snapshot records on ``template`` with ``status``, with their archive and file path."""

@@ -6,10 +6,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from questionnaire_spark import functions as qf
 from questionnaire_spark import schemas
+from questionnaire_spark.operators import ordering
 
 LISTING_COLUMNS = ("pull_id", "pulled_at", "record_pos", "id", "entity_id", "entity_name",
                    "template_name", "status", "created_at", "started_at", "completed_at",
@@ -123,22 +123,16 @@ def response_paths(projects: DataFrame) -> DataFrame:
 def id_batches(projects: DataFrame, batch_size: int = 500) -> DataFrame:
     """Distinct project ids as text, gathered into request batches of at most ``batch_size``.
 
-    Ids are numbered consecutively without a single-partition window: each
-    partition numbers its own ids, a one-row-per-partition table of counts
-    gives every partition its offset, and the batch number is
-    ``(offset + position) // batch_size``. Every batch but the last is full,
-    so there are exactly ceil(n / batch_size) batches.
+    Ids get consecutive numbers without a single-partition window
+    (:func:`ordering.row_numbers`), and the batch number is
+    ``number // batch_size``: every batch but the last is full, so there are
+    exactly ceil(n / batch_size) batches. A batch's ids are gathered by one
+    grouped ``collect_list`` whose size is capped by ``batch_size``.
     """
     ids = projects.select(F.col("id").cast("string").alias("id")).distinct()
-    local = (ids.withColumn("pid", F.spark_partition_id())
-             .withColumn("pos", F.row_number().over(Window.partitionBy("pid").orderBy("id")) - 1))
-    counts = local.groupBy("pid").agg(F.count(F.lit(1)).alias("n"))
-    offsets = counts.select(
-        "pid", (F.sum("n").over(Window.orderBy("pid")) - F.col("n")).alias("offset"))
-    numbered = local.join(offsets, "pid").select(
-        "id", ((F.col("offset") + F.col("pos")) / F.lit(batch_size)).cast("bigint")
-        .alias("batch_no"))
-    return (numbered.groupBy("batch_no")
+    numbered = ordering.row_numbers(ids, ["id"])
+    return (numbered.withColumn("batch_no", (F.col("row_no") / F.lit(batch_size)).cast("bigint"))
+            .groupBy("batch_no")
             .agg(F.count(F.lit(1)).cast("int").alias("n_ids"),
                  F.sort_array(F.collect_list("id")).alias("ids")))
 

@@ -221,6 +221,10 @@ def firms_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listings.firms_scan(tables.firms(spark, tables_dir))
 
 
+def firm_listing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.firm_listing_rejects(tables.firms(spark, tables_dir))
+
+
 def products_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listings.products_scan(tables.products(spark, tables_dir),
                                   tables.firms(spark, tables_dir))
@@ -260,6 +264,10 @@ def load_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exp.load_export(_members(spark, tables_dir))
 
 
+def load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exp.load_rejects(_members(spark, tables_dir))
+
+
 def template_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exp.template_answers(_members(spark, tables_dir), INFRA_TEMPLATE)
 
