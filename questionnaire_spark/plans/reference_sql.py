@@ -120,7 +120,7 @@ elements AS (
          CAST(unnest(range(len(elems))) AS INTEGER) AS record_pos, unnest(elems) AS e
   FROM framed WHERE elems IS NOT NULL)"""
 
-PROJECT_RECORDS = MEMBERS + f""",
+PROJECT_CTES = f""",
 project_elements AS (
   SELECT export_id, member_pos, record_pos, {_int("e->>'id'")} AS id,
          {_int("e->>'entity_id'")} AS entity_id, e->>'entity_name' AS entity_name,
@@ -132,14 +132,18 @@ project_elements AS (
 project_records AS (
   SELECT * FROM project_elements WHERE id IS NOT NULL AND entity_id IS NOT NULL)"""
 
-CHOSEN = PROJECT_RECORDS + """,
+PROJECT_RECORDS = MEMBERS + PROJECT_CTES
+
+CHOSEN_CTES = PROJECT_CTES + """,
 chosen_lists AS (
   SELECT export_id, max(member_pos) AS member_pos FROM export_members
   WHERE suffix(member, 'projects.json') GROUP BY export_id),
 chosen_records AS (
   SELECT r.* FROM project_records r JOIN chosen_lists c USING (export_id, member_pos))"""
 
-SNAPSHOT = CHOSEN + """,
+CHOSEN = MEMBERS + CHOSEN_CTES
+
+SNAPSHOT_CTES = CHOSEN_CTES + """,
 snapshot AS (
   SELECT id, entity_id, entity_name, template_name, status, created_at, started_at,
          completed_at, CAST(entity_id AS VARCHAR) AS PartitionKey,
@@ -147,6 +151,8 @@ snapshot AS (
   FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY export_id DESC, record_pos DESC)
                   AS rn FROM chosen_records) WHERE rn = 1)"""
 
+SNAPSHOT = MEMBERS + SNAPSHOT_CTES
+
 SNAPSHOT_COLUMNS = ("id, entity_id, entity_name, template_name, status, created_at, "
                     "started_at, completed_at, PartitionKey, RowKey")
 
@@ -289,3 +295,56 @@ SELECT s.id, s.status, count(*) AS n_records
 FROM snapshot s JOIN response_records r ON r.project_id = s.id
 WHERE r.updated_at BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'
 GROUP BY s.id, s.status"""
+
+FIRMS_SCAN_SQL = """
+SELECT firm_id,
+  CASE WHEN json_type(listing) = 'OBJECT' THEN listing->>'name' END AS name,
+  CASE WHEN json_type(listing) = 'OBJECT' THEN listing->>'country' END AS country,
+  CASE WHEN json_type(listing) = 'OBJECT' THEN listing->>'website' END AS website,
+  CASE WHEN json_type(listing) = 'OBJECT'
+        AND json_type(listing->'aum_usd_mn') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+       THEN CAST(listing->>'aum_usd_mn' AS DOUBLE) END AS aum_usd_mn
+FROM firms"""
+
+SNAPSHOT_AS_OF_SQL = "WITH " + CHOSEN + f""",
+archives AS (
+  SELECT export_id, row_number() OVER (ORDER BY export_id) AS rn, count(*) OVER () AS n
+  FROM (SELECT DISTINCT export_id FROM export_members)),
+cutoff AS (SELECT export_id FROM archives WHERE rn = (n - 1) // 2 + 1),
+snapshot AS (
+  SELECT id, entity_id, entity_name, template_name, status, created_at, started_at,
+         completed_at, CAST(entity_id AS VARCHAR) AS PartitionKey, CAST(id AS VARCHAR) AS RowKey
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY export_id DESC, record_pos DESC)
+                  AS rn FROM chosen_records WHERE export_id <= (SELECT export_id FROM cutoff))
+  WHERE rn = 1)
+SELECT {SNAPSHOT_COLUMNS} FROM snapshot"""
+
+LISTING_SNAPSHOT_MISMATCH_SQL = "WITH " + CURRENT + "," + SNAPSHOT + """
+SELECT c.id, c.status AS listing_status, s.status AS snapshot_status, c.pulled_at
+FROM current_projects c JOIN snapshot s ON c.id = s.id
+WHERE lower(trim(c.status)) IS DISTINCT FROM lower(trim(s.status))"""
+
+LATEST = ANSWERS + """,
+latest_files AS (
+  SELECT project_id, export_id, member_pos FROM (
+    SELECT project_id, export_id, member_pos,
+           row_number() OVER (PARTITION BY project_id
+                              ORDER BY export_id DESC, member_pos DESC) AS rn
+    FROM response_records) WHERE rn = 1),
+latest AS (SELECT a.* FROM answers a JOIN latest_files USING (project_id, export_id, member_pos))"""
+
+QUESTION_FILL_RATE_SQL = "WITH " + LATEST + SNAPSHOT_CTES + """
+SELECT s.template_name, l.question_id, count(*) AS n_answers,
+       count(*) FILTER (WHERE (l.value IS NOT NULL AND trim(l.value) <> '')
+                        OR l.response_type IN ('type_grid', 'type_dynamicgrid',
+                                               'type_aumtable', 'type_returntable')) AS n_filled
+FROM latest l LEFT JOIN snapshot s ON s.id = l.project_id
+GROUP BY s.template_name, l.question_id"""
+
+ANSWERS_BY_FIRM_SQL = "WITH " + LATEST + SNAPSHOT_CTES + """
+SELECT l.export_id, l.member_pos, l.record_pos, l.answer_pos, l.project_id, l.question_id,
+       l.value, s.entity_id, p.name AS product_name, p.asset_class, p.firm_id,
+       f.name AS firm_name
+FROM latest l LEFT JOIN snapshot s ON s.id = l.project_id
+LEFT JOIN products p ON p.product_id = s.entity_id
+LEFT JOIN firms f ON f.firm_id = p.firm_id"""
