@@ -8,7 +8,9 @@ from pyspark.sql import Window
 
 from questionnaire_spark import functions as qf
 from questionnaire_spark import schemas
-from questionnaire_spark.operators.records import parsed_response_elements, response_record_rows
+from questionnaire_spark.operators.records import (
+    parsed_response_elements, response_keys, response_record_rows,
+)
 
 ANSWER_KEY = ("export_id", "member_pos", "record_pos", "answer_pos")
 FLAT_ANSWER_COLUMNS = ANSWER_KEY + schemas.ANSWER_COLUMNS
@@ -72,9 +74,9 @@ def latest_files(records: DataFrame) -> DataFrame:
 
 def latest_answer_rows(members: DataFrame) -> DataFrame:
     """Answers of each project's newest response file only (internal columns kept)."""
-    records = response_record_rows(members)
-    files = latest_files(records)
-    kept = records.join(files, ["project_id", "export_id", "member_pos"], "left_semi")
+    files = latest_files(response_keys(members))
+    kept = response_record_rows(members).join(files, ["project_id", "export_id", "member_pos"],
+                                              "left_semi")
     return answer_rows(kept)
 
 

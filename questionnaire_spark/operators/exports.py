@@ -16,8 +16,7 @@ from questionnaire_spark import functions as qf
 from questionnaire_spark import schemas
 from questionnaire_spark.operators.answers import ANSWER_KEY, all_answers, answer_rows
 from questionnaire_spark.operators.records import (
-    bad_keys, chosen_project_records, malformed_members, parsed_response_elements,
-    response_record_rows,
+    bad_keys, chosen_project_records, malformed_members, response_keys, response_record_rows,
 )
 from questionnaire_spark.operators.projects import filter_status, filter_template
 from questionnaire_spark.operators.snapshots import merge_snapshots
@@ -35,7 +34,7 @@ def listed_projects(members: DataFrame) -> DataFrame:
 
 def response_projects(members: DataFrame) -> DataFrame:
     """(export_id, member_pos, member, project_id, n_records) of parseable response files."""
-    return (response_record_rows(members)
+    return (response_keys(members)
             .groupBy("export_id", "member_pos", "member", "project_id")
             .agg(F.count(F.lit(1)).alias("n_records")))
 
@@ -48,7 +47,7 @@ def orphan_responses(members: DataFrame) -> DataFrame:
 
 def projects_without_responses(members: DataFrame) -> DataFrame:
     """Listed projects with no response record in their own archive."""
-    answered = response_record_rows(members).select(
+    answered = response_keys(members).select(
         "export_id", F.col("project_id").alias("id")).distinct()
     return (listed_projects(members).join(answered, ["export_id", "id"], "left_anti")
             .select("export_id", "id", "status"))
@@ -234,7 +233,7 @@ def select_by_ids(snapshot: DataFrame, exports: DataFrame) -> DataFrame:
 
 def updated_in_window(members: DataFrame, snapshot: DataFrame, lo, hi) -> DataFrame:
     """Snapshot ids with response records updated in [lo, hi]; n_records counts them all."""
-    recs = (parsed_response_elements(members).where(F.col("project_id").isNotNull())
+    recs = (response_keys(members)
             .where(F.col("updated_at").between(F.lit(lo), F.lit(hi)))
             .groupBy("project_id").agg(F.count(F.lit(1)).alias("n_records")))
     return (snapshot.join(recs, snapshot.id == recs.project_id)

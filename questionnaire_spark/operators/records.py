@@ -16,7 +16,14 @@ from questionnaire_spark import schemas
 from pyspark.sql.types import ArrayType
 
 
-def parsed_members(members: DataFrame, kind: str) -> DataFrame:
+# Key-only record shapes: enough to locate records without materialising them.
+KEY_RECORD_JSON = {
+    "projects": "struct<id:string,entity_id:string>",
+    "responses": "struct<project_id:string,updated_at:string>",
+}
+
+
+def parsed_members(members: DataFrame, kind: str, keys_only: bool = False) -> DataFrame:
     """Members of one kind with their content parsed once into typed records.
 
     ``records`` is the top-level array parsed straight into the kind's
@@ -26,15 +33,20 @@ def parsed_members(members: DataFrame, kind: str) -> DataFrame:
     holds each element's own JSON text; it is only computed by callers that
     select it (quarantine of bad keys, exact-repeat detection).
     """
-    schema = (schemas.PROJECT_RECORD_JSON if kind == "projects"
-              else schemas.RESPONSE_RECORD_JSON)
+    if keys_only:
+        schema = KEY_RECORD_JSON[kind]
+    else:
+        schema = (schemas.PROJECT_RECORD_JSON if kind == "projects"
+                  else schemas.RESPONSE_RECORD_JSON)
     routed = members.where(qf.member_kind(F.col("member")) == kind)
     # one projection per step, so the text is decoded and parsed once per member
     decoded = routed.select(
         "export_id", "archive", "member", "member_pos",
         F.octet_length("content").cast("bigint").alias("n_bytes"),
         qf.utf8_text(F.col("content")).alias("_text"))
-    parsed = decoded.select("*", F.from_json("_text", ArrayType(schema)).alias("_parsed"))
+    record = schema if isinstance(schema, str) else ArrayType(schema)
+    record = f"array<{record}>" if isinstance(record, str) else record
+    parsed = decoded.select("*", F.from_json("_text", record).alias("_parsed"))
     valid = (qf.json_array_framed(F.col("_text")) & F.col("_parsed").isNotNull()
              & F.forall("_parsed", lambda r: r.isNotNull()))
     return parsed.select(
@@ -46,7 +58,7 @@ def parsed_members(members: DataFrame, kind: str) -> DataFrame:
 def malformed_members(members: DataFrame) -> DataFrame:
     """Project-list and response members that are not a JSON array of objects."""
     def bad(kind):
-        return (parsed_members(members, kind).where(F.col("records").isNull())
+        return (parsed_members(members, kind, keys_only=True).where(F.col("records").isNull())
                 .select("export_id", "member_pos", "member", "n_bytes"))
     return bad("projects").unionByName(bad("responses"))
 
@@ -129,6 +141,21 @@ def parsed_response_elements(members: DataFrame, with_text: bool = False) -> Dat
                     F.col("rec.response").alias("response")))
 
 
+def response_keys(members: DataFrame) -> DataFrame:
+    """(export_id, member_pos, member, record_pos, project_id, updated_at) of good records.
+
+    Parses with a two-field record shape, so locating records (latest file
+    per project, orphans, missing files) does not materialise the answers.
+    Member validity is the same rule as the full parse.
+    """
+    parsed = parsed_members(members, "responses", keys_only=True)
+    return (_exploded(parsed, False)
+            .select("export_id", "member_pos", "member", "record_pos",
+                    qf.strict_integer(F.col("rec.project_id")).alias("project_id"),
+                    qf.leading_date(F.col("rec.updated_at")).alias("updated_at"))
+            .where(F.col("project_id").isNotNull()))
+
+
 def response_record_rows(members: DataFrame) -> DataFrame:
     """Response records with a good project_id, answers still nested."""
     return parsed_response_elements(members).where(F.col("project_id").isNotNull())
