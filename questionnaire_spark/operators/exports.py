@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from questionnaire_spark import functions as qf
-from questionnaire_spark import schemas
 from questionnaire_spark.operators.answers import ANSWER_KEY, all_answers, answer_rows
 from questionnaire_spark.operators.records import (
     bad_keys, chosen_project_records, malformed_members, response_keys, response_record_rows,

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from questionnaire_spark.operators import answers as ans
 from questionnaire_spark.operators import exports as exp
 from questionnaire_spark.operators import grids
-from questionnaire_spark.operators import ordering
 from questionnaire_spark.operators import profiles
 from questionnaire_spark.operators import projects as proj
 from questionnaire_spark.operators import records as rec

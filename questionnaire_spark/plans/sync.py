@@ -19,7 +19,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from questionnaire_spark import schemas
 from questionnaire_spark.operators import snapshots as snap_ops
