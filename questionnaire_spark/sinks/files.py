@@ -104,20 +104,43 @@ def mirror_winners(candidates: DataFrame) -> DataFrame:
     return candidates.join(keys, ["member", "export_id", "member_pos"], "left_semi")
 
 
-def mirror_members(members: DataFrame, table: VersionedTable) -> DataFrame:
-    """Merge members into the mirror table (later archives overwrite by name).
+MIRROR_SCHEMA = "member string, export_id bigint, member_pos int, n_bytes bigint, content binary"
+
+
+def mirror_log(table: VersionedTable) -> DataFrame | None:
+    """Every member version ever mirrored (all complete versions of the log)."""
+    return table.read_versions(table.versions(), schema=MIRROR_SCHEMA)
 
-    The mirror keeps one row per name with the winner's bytes. A new
-    version is written only when some name gets a new winner; write errors
-    propagate. Returns the mirror's key columns and sizes.
+
+def mirror_members(members: DataFrame, table: VersionedTable) -> DataFrame:
+    """Mirror members by name into an append-only log; later archives win per name.
+
+    Each run appends, as one new version, only the members the log does not
+    hold yet (matched on export_id and member_pos), so a rerun writes
+    nothing and the bytes written per run are those of new members only.
+    The current copy of a name is its winner over the log, resolved on keys
+    (:func:`mirror_winners`); :func:`mirrored_content` joins the bytes back.
+    Write errors propagate. Returns one row per name: the winner's keys and size.
     """
     incoming = mirror_candidates(members)
-    previous = table.read()
-    merged = incoming if previous is None else previous.select(*MIRROR_COLUMNS).unionByName(
-        incoming)
-    winners = mirror_winners(merged)
-    if previous is None or not winners.join(previous, ["member", "export_id", "member_pos"],
-                                            "left_anti").isEmpty():
-        table.append_version(winners.select(*MIRROR_COLUMNS))
-    current = table.read()
-    return current.select("member", "export_id", "member_pos", "n_bytes")
+    log = mirror_log(table)
+    if log is not None:
+        incoming = incoming.join(log.select("export_id", "member_pos"),
+                                 ["export_id", "member_pos"], "left_anti")
+    if not incoming.isEmpty():
+        table.append_version(incoming.select(*MIRROR_COLUMNS))
+    return current_mirror(table)
+
+
+def current_mirror(table: VersionedTable) -> DataFrame:
+    """Per mirrored name, the winning (export_id, member_pos) and its size; no content read."""
+    log = mirror_log(table)
+    keys = log.select("member", "export_id", "member_pos", "n_bytes")
+    best = (keys.groupBy("member")
+            .agg(F.max(F.struct("export_id", "member_pos", "n_bytes")).alias("w")))
+    return best.select("member", "w.export_id", "w.member_pos", "w.n_bytes")
+
+
+def mirrored_content(table: VersionedTable) -> DataFrame:
+    """The winners' bytes: one row per name with its content."""
+    return mirror_winners(mirror_log(table))

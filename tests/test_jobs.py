@@ -300,3 +300,25 @@ def test_firms_and_fill_rate(spark, tables_dir):
     fill = q.question_fill_rate(spark, tables_dir)
     latest = q.latest_answers(spark, tables_dir)
     assert fill.agg(F.sum("n_answers")).first()[0] == latest.count()
+
+
+def test_mirror_log_appends_only_new_members(spark, tables_dir):
+    from questionnaire_spark.sinks import files
+    from questionnaire_spark.sinks.versions import VersionedTable
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="mirror-"))
+    members = tables.export_members(spark, tables_dir)
+    first_half = members.where(F.col("export_id") <= F.lit(
+        members.agg(F.min("export_id")).first()[0]))
+    files.mirror_members(first_half, table)
+    files.mirror_members(members, table)
+    versions = table.versions()
+    again = files.mirror_members(members, table)
+    assert table.versions() == versions
+    log = files.mirror_log(table)
+    assert log.count() == log.select("export_id", "member_pos").distinct().count()
+    content = {r["member"]: bytes(r["content"]) for r in files.mirrored_content(table).collect()}
+    want: dict = {}
+    for m in sorted(brute.members(tables_dir), key=lambda m: (m["export_id"], m["member_pos"])):
+        if m["member"] != "projects.json":
+            want[m["member"]] = m["content"]
+    assert content == want and again.count() == len(want)
