@@ -50,6 +50,18 @@ def all_answers(members: DataFrame) -> DataFrame:
     return answer_rows(response_record_rows(members))
 
 
+def nest_responses(records: DataFrame) -> DataFrame:
+    """Each project's response records gathered into one ordered cell per archive file.
+
+    The group is one project's records in one file, so its size is bounded
+    by that file; the list is ordered by record position.
+    """
+    rec = F.struct("record_pos", "entity_name", "section_id", "section_name", "subsection_id",
+                   "subsection_name", "updated_at", "response")
+    return (records.groupBy("export_id", "member_pos", "project_id")
+            .agg(F.sort_array(F.collect_list(rec)).alias("responses")))
+
+
 def flatten(answers: DataFrame) -> DataFrame:
     return answers.select(*FLAT_ANSWER_COLUMNS)
 

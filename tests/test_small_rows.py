@@ -220,3 +220,36 @@ def test_first_project_per_archive(spark):
          "status": "Completed"}])])
     got = exp.first_project(m, "Infrastructure Annual Review").collect()
     assert [(r["record_pos"], r["id"]) for r in got] == [(1, 2)]
+
+
+def test_read_archives_and_text_files(spark, tmp_path):
+    import io
+    import zipfile
+    from questionnaire_spark.sources.archives import read_archives, read_text_files
+    for name, entries in {"b.zip": [("projects.json", b"[]"), ("1_A/notes/n.txt", b"x")],
+                          "a.zip": [("projects.json", b'[{"id": 1}]')],
+                          "c.zip": [("ignored.txt", b"")]}.items():
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as zf:
+            for member, data in entries:
+                zf.writestr(member, data)
+        (tmp_path / name).write_bytes(buf.getvalue())
+    (tmp_path / "readme.txt").write_text("line one\nline two\n")
+    ids = spark.createDataFrame([("a.zip", 2), ("b.zip", 1)], "archive string, export_id bigint")
+    rows = read_archives(spark, str(tmp_path), ids).orderBy("export_id", "member_pos").collect()
+    assert [(r["export_id"], r["member"], r["member_pos"], bytes(r["content"])) for r in rows] == [
+        (1, "projects.json", 0, b"[]"), (1, "1_A/notes/n.txt", 1, b"x"),
+        (2, "projects.json", 0, b'[{"id": 1}]')]
+    texts = read_text_files(spark, str(tmp_path / "readme.txt")).collect()
+    assert texts[0]["text"] == "line one\nline two\n"
+
+
+def test_nest_responses(spark):
+    m = members_of(spark, [(1, "5_A/responses/responses.json", 0, [
+        {"project_id": 5, "section_id": 2, "response": [{"question_id": 1}]},
+        {"project_id": 5, "section_id": 1, "response": []},
+        {"project_id": 6, "response": None}])])
+    nested = {r["project_id"]: r for r in
+              answers.nest_responses(records.response_record_rows(m)).collect()}
+    assert [x["section_id"] for x in nested[5]["responses"]] == [2, 1]
+    assert len(nested[6]["responses"]) == 1
