@@ -41,7 +41,8 @@ def response_projects(members: DataFrame) -> DataFrame:
 def orphan_responses(members: DataFrame) -> DataFrame:
     """Response files' projects that their archive's chosen list does not name."""
     listed = listed_projects(members).select("export_id", F.col("id").alias("project_id"))
-    return response_projects(members).join(listed, ["export_id", "project_id"], "left_anti")
+    return (response_projects(members).join(listed, ["export_id", "project_id"], "left_anti")
+            .select("export_id", "member_pos", "member", "project_id", "n_records"))
 
 
 def projects_without_responses(members: DataFrame) -> DataFrame:
