@@ -232,7 +232,7 @@ def snapshot_from_deltas(deltas: DataFrame, upto_export_id: int | None = None) -
 
 
 def median_export_id(members: DataFrame) -> int | None:
-    """The lower median of the distinct export ids (one scalar to the driver)."""
+    """The lower median of the distinct export ids (one scalar to the Spark driver)."""
     ids = members.select("export_id").distinct()
     n = ids.count()
     if n == 0:

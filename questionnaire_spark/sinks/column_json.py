@@ -7,7 +7,7 @@ concatenated in name order are the document. Each entry line is indented by
 ``column index + 1`` spaces; JSON ignores that white space, so any JSON
 reader still sees the same document, while :func:`read_column_json` reads
 the lines in parallel and recovers every entry's column from its
-indentation. The only driver-sized piece is a one-row-per-column table
+indentation. The only piece gathered in one place is a one-row-per-column table
 marking each column's first entry (the one without a leading comma).
 
 Documents written by other tools (a single line, no indentation) are read

@@ -2,7 +2,7 @@
 
 Unpacking writes real files, so it runs in executor Python workers over
 Arrow batches (``mapInArrow``): each task writes only the members of its own
-partition, straight from the rows it already holds. The driver never sees
+partition, straight from the rows it already holds. The Spark driver never sees
 a byte of content. Mirroring is a keyed table of members (one row per name)
 kept as versions of a Parquet table, so it needs no Python at all.
 """

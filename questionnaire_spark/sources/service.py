@@ -10,7 +10,7 @@ Two entry points, both running the network calls on executors:
 * :func:`fetch_exports`, for export archives: each row of a requests
   DataFrame (a date window with filters, or a batch of project ids) is one
   call; the returned ZIP is expanded in the same task into one row per
-  member (``mapInArrow``), so archives never pass through the driver.
+  member (``mapInArrow``), so archives never pass through the Spark driver.
 
 The transport is pluggable: ``transport`` names a class as ``module:Class``
 and ``transport_options`` holds its keyword arguments as JSON. It is built
