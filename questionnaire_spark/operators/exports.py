@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from questionnaire_spark import functions as qf
 from questionnaire_spark.operators.answers import ANSWER_KEY, all_answers, answer_rows
 from questionnaire_spark.operators.records import (
-    bad_keys, chosen_project_records, malformed_members, response_keys, response_record_rows,
+    bad_keys, chosen_project_records, malformed_members, parsed_members, response_keys,
+    response_record_rows,
 )
 from questionnaire_spark.operators.projects import filter_status, filter_template
 from questionnaire_spark.operators.snapshots import merge_snapshots
@@ -56,8 +57,11 @@ def projects_without_responses(members: DataFrame) -> DataFrame:
 def export_inventory(exports: DataFrame, members: DataFrame) -> DataFrame:
     """One row per export: member counts by kind, bytes, listed, orphan, missing, malformed.
 
-    Each count is an aggregate keyed by export_id (one row per archive), so
-    the final joins are between tables of archive size.
+    Response files are parsed once (key-only): their records, with a row
+    for each malformed file, meet the chosen lists' ids in one full outer
+    join on (export_id, id), whose unmatched sides are the orphans and the
+    missing files. Every count is then one aggregate per archive, and the
+    final joins are between tables of one row per archive.
     """
     kinds = (members.select("export_id", qf.member_kind(F.col("member")).alias("kind"),
                             F.octet_length("content").alias("n"))
@@ -67,19 +71,31 @@ def export_inventory(exports: DataFrame, members: DataFrame) -> DataFrame:
                   F.count_if(F.col("kind") == "responses").alias("n_response_files"),
                   F.count_if(F.col("kind") == "other").alias("n_other"),
                   F.sum("n").alias("n_bytes")))
-    listed = listed_projects(members).groupBy("export_id").agg(
-        F.count(F.lit(1)).alias("n_listed"))
-    orphans = orphan_responses(members).groupBy("export_id").agg(
-        F.count(F.lit(1)).alias("n_orphans"))
-    missing = projects_without_responses(members).groupBy("export_id").agg(
-        F.count(F.lit(1)).alias("n_missing"))
-    malformed = (malformed_members(members)
-                 .groupBy("export_id").agg(F.count(F.lit(1)).alias("n_malformed")))
+    listed = listed_projects(members).select("export_id", "id", F.lit(True).alias("listed"))
+    files = parsed_members(members, "responses", keys_only=True)
+    facts = files.select("export_id", "member_pos", F.col("records").isNull().alias("malformed"),
+                         F.explode_outer("records").alias("rec")).select(
+        "export_id", "member_pos", "malformed",
+        qf.strict_integer(F.col("rec.project_id")).alias("id"))
+    paired = listed.join(facts, ["export_id", "id"], "full_outer")
+    orphan = F.col("listed").isNull() & F.col("id").isNotNull() & ~F.col("malformed")
+    per_archive = paired.groupBy("export_id").agg(
+        F.count_distinct(F.when(F.col("listed") & F.col("member_pos").isNull(), F.col("id")))
+        .alias("n_missing"),
+        F.count_distinct(F.when(orphan, F.struct("member_pos", "id"))).alias("n_orphans"),
+        F.count_distinct(F.when(F.col("listed"), F.col("id"))).alias("n_listed"),
+        F.count_distinct(F.when(F.col("malformed"), F.col("member_pos")))
+        .alias("n_bad_responses"))
+    bad_lists = (parsed_members(members, "projects", keys_only=True)
+                 .where(F.col("records").isNull())
+                 .groupBy("export_id").agg(F.count(F.lit(1)).alias("n_bad_lists")))
     counts = ["n_members", "n_project_lists", "n_response_files", "n_other", "n_bytes",
               "n_listed", "n_orphans", "n_missing", "n_malformed"]
     out = exports.select("export_id", "archive")
-    for part in (kinds, listed, orphans, missing, malformed):
+    for part in (kinds, per_archive, bad_lists):
         out = out.join(part, "export_id", "left")
+    out = out.withColumn("n_malformed", F.coalesce("n_bad_responses", F.lit(0))
+                         + F.coalesce("n_bad_lists", F.lit(0)))
     return out.select("export_id", "archive",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
