@@ -234,45 +234,45 @@ def answer_changes(members: DataFrame) -> DataFrame:
     archive is then compared with the project's previous archive holding a
     response file. Value compares as exact text (null-safe), table_data as
     parsed JSON.
+
+    The answer state is computed once and meets a small per-archive table
+    of (previous, next) archives: every state row speaks for its archive
+    (as the newer side) and for the next archive (as the older side), and
+    one grouped aggregate per (project, archive, key) lines the two sides up.
+    The archive sequence comes from a key-only parse; windows there are per
+    project, bounded by how often a project was exported.
     """
-    records = response_record_rows(members)
-    archives = records.select("project_id", "export_id").distinct()
+    archives = response_keys(members).select("project_id", "export_id").distinct()
     order = Window.partitionBy("project_id").orderBy("export_id")
-    pairs = (archives.withColumn("prev_export_id", F.lag("export_id").over(order))
-             .where(F.col("prev_export_id").isNotNull()))
+    links = archives.select("project_id", "export_id",
+                            F.lag("export_id").over(order).alias("prev_export_id"),
+                            F.lead("export_id").over(order).alias("next_export_id"))
 
     last = F.max_by(F.struct(F.col("value"),
                              qf.canonical_json(F.col("table_data")).alias("td")),
                     F.struct("member_pos", "record_pos", "answer_pos"))
-    state = (answer_rows(records)
+    state = (answer_rows(response_record_rows(members))
              .groupBy("project_id", "export_id", *ANSWER_IDENTITY).agg(last.alias("s")))
-
-    new = (state.join(pairs.select("project_id", "export_id", "prev_export_id"),
-                      ["project_id", "export_id"])
-           .select("project_id", "export_id", "prev_export_id", *ANSWER_IDENTITY, "s"))
-    old = state.join(
-        pairs.select("project_id", F.col("export_id").alias("next_export_id"),
-                     F.col("prev_export_id").alias("export_id")),
-        ["project_id", "export_id"],
-    ).select(F.col("project_id").alias("o_project_id"),
-             F.col("next_export_id").alias("o_export_id"),
-             F.col("export_id").alias("o_prev_export_id"),
-             *[F.col(k).alias(f"o_{k}") for k in ANSWER_IDENTITY], F.col("s").alias("o"))
-
-    cond = [F.col("project_id") == F.col("o_project_id"),
-            F.col("export_id") == F.col("o_export_id")] + [
-        F.col(k).eqNullSafe(F.col(f"o_{k}")) for k in ANSWER_IDENTITY]
-    joined = new.join(old, cond, "full_outer")
-    change = (F.when(F.col("s").isNull(), F.lit("removed"))
+    roles = F.filter(F.array(
+        F.when(F.col("prev_export_id").isNotNull(),
+               F.struct(F.col("export_id").alias("pair"), F.col("prev_export_id").alias("prev"),
+                        F.lit(True).alias("newer"))),
+        F.when(F.col("next_export_id").isNotNull(),
+               F.struct(F.col("next_export_id").alias("pair"), F.col("export_id").alias("prev"),
+                        F.lit(False).alias("newer")))), lambda r: r.isNotNull())
+    sides = (state.join(links, ["project_id", "export_id"])
+             .select("project_id", *ANSWER_IDENTITY, "s", F.explode(roles).alias("r")))
+    lined = (sides.groupBy("project_id", F.col("r.pair").alias("export_id"),
+                           F.col("r.prev").alias("prev_export_id"), *ANSWER_IDENTITY)
+             .agg(F.max(F.when(F.col("r.newer"), F.struct(F.lit(1).alias("x"), "s"))).alias("n"),
+                  F.max(F.when(~F.col("r.newer"), F.struct(F.lit(1).alias("x"), "s")))
+                  .alias("o")))
+    new_s, old_s = F.col("n.s"), F.col("o.s")
+    change = (F.when(F.col("n").isNull(), F.lit("removed"))
               .when(F.col("o").isNull(), F.lit("added"))
-              .when(~F.col("s.value").eqNullSafe(F.col("o.value"))
-                    | ~F.col("s.td").eqNullSafe(F.col("o.td")), F.lit("changed")))
-    return (joined.select(
-        F.coalesce("project_id", "o_project_id").alias("project_id"),
-        F.coalesce("export_id", "o_export_id").alias("export_id"),
-        F.coalesce("prev_export_id", "o_prev_export_id").alias("prev_export_id"),
-        *[F.when(F.col("s").isNotNull(), F.col(k)).otherwise(F.col(f"o_{k}")).alias(k)
-          for k in ANSWER_IDENTITY],
-        change.alias("change"),
-        F.col("o.value").alias("old_value"), F.col("s.value").alias("new_value"))
-        .where(F.col("change").isNotNull()))
+              .when(~new_s["value"].eqNullSafe(old_s["value"])
+                    | ~new_s["td"].eqNullSafe(old_s["td"]), F.lit("changed")))
+    return (lined.select("project_id", "export_id", "prev_export_id", *ANSWER_IDENTITY,
+                         change.alias("change"), old_s["value"].alias("old_value"),
+                         new_s["value"].alias("new_value"))
+            .where(F.col("change").isNotNull()))
