@@ -146,3 +146,25 @@ def check_dates(exports: DataFrame) -> DataFrame:
         F.coalesce(qf.date_exact(e).isNotNull(), F.lit(False)).alias("end_ok"),
         qf.date_loose_prefix(s).alias("start_loose"),
         qf.date_loose_prefix(e).alias("end_loose"))
+
+
+def completion_times(projects: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Turnaround per template: days from started_at to completed_at of current projects.
+
+    Every project counts in ``n_projects``; ``n_completed`` have both dates,
+    ``n_inconsistent`` of those finish before they start (kept in the counts,
+    left out of the day statistics). Median and 90th percentile use Spark's
+    percentile sketch, which aggregates partially in each task, so a
+    template holding most projects costs no more than any other.
+    """
+    days = F.datediff("completed_at", "started_at")
+    usable = F.when(days >= 0, days)
+    return (projects.groupBy("template_name")
+            .agg(F.count(F.lit(1)).alias("n_projects"),
+                 F.count(days).alias("n_completed"),
+                 F.count_if(days < 0).alias("n_inconsistent"),
+                 F.avg(usable).alias("mean_days"),
+                 F.percentile_approx(usable, [0.5, 0.9], accuracy).alias("_p"))
+            .select("template_name", "n_projects", "n_completed", "n_inconsistent",
+                    "mean_days", F.col("_p")[0].alias("median_days"),
+                    F.col("_p")[1].alias("p90_days")))

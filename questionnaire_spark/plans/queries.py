@@ -197,6 +197,10 @@ def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return proj.status_counts(_current(spark, tables_dir))
 
 
+def completion_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return proj.completion_times(_current(spark, tables_dir))
+
+
 def response_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return proj.response_paths(_current(spark, tables_dir))
 

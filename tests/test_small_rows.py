@@ -253,3 +253,16 @@ def test_nest_responses(spark):
               answers.nest_responses(records.response_record_rows(m)).collect()}
     assert [x["section_id"] for x in nested[5]["responses"]] == [2, 1]
     assert len(nested[6]["responses"]) == 1
+
+
+def test_completion_times(spark):
+    d = dt.date
+    rows = [("T", d(2025, 1, 1), d(2025, 1, 11)), ("T", d(2025, 1, 1), d(2025, 1, 3)),
+            ("T", d(2025, 2, 1), d(2025, 1, 1)), ("T", None, d(2025, 1, 1)),
+            (None, d(2025, 1, 1), d(2025, 1, 2))]
+    df = spark.createDataFrame(rows, "template_name string, started_at date, completed_at date")
+    got = {r["template_name"]: r for r in projects.completion_times(df).collect()}
+    t = got["T"]
+    assert (t["n_projects"], t["n_completed"], t["n_inconsistent"]) == (4, 3, 1)
+    assert t["mean_days"] == 6.0 and t["median_days"] == 2 and t["p90_days"] == 10
+    assert got[None]["median_days"] == 1
