@@ -298,7 +298,8 @@ def snapshot_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     members = _members(spark, tables_dir)
     upto = snap.median_export_id(members)
     if upto is None:
-        return snap.merge_snapshots(members.limit(0))
+        # no archives at all: the (empty) snapshot of nothing
+        return snap.merge_snapshots(members.where(F.lit(False)))
     return snap.merge_snapshots(members, upto_export_id=upto)
 
 

@@ -31,6 +31,9 @@ STORE_SCHEMA = ("PartitionKey string, RowKey string, Timestamp timestamp, id big
 SNAPSHOT_COLUMNS_SCHEMA = (
     "id bigint, entity_id bigint, entity_name string, template_name string, status string, "
     "created_at date, started_at date, completed_at date, PartitionKey string, RowKey string")
+DELTA_SCHEMA = ("is_new boolean, id bigint, entity_id bigint, entity_name string, "
+                "template_name string, status string, created_at date, started_at date, "
+                "completed_at date, PartitionKey string, RowKey string, export_id bigint")
 SNAPSHOT_SCHEMA = ("id bigint, entity_id bigint, entity_name string, template_name string, "
                    "status string, created_at date, started_at date, completed_at date, "
                    "PartitionKey string, RowKey string, export_id bigint")
@@ -145,5 +148,5 @@ def replay_archives(spark: SparkSession, members: DataFrame, root: str) -> DataF
     """
     table = VersionedTable(spark, f"{root}/versions")
     table.write(snap_ops.version_deltas(members), 0, partition_by=["export_id"])
-    deltas = table.read(0)
+    deltas = table.read(0, schema=DELTA_SCHEMA)
     return snap_ops.replay_stats(members, deltas)

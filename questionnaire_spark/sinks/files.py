@@ -107,9 +107,10 @@ def mirror_winners(candidates: DataFrame) -> DataFrame:
 MIRROR_SCHEMA = "member string, export_id bigint, member_pos int, n_bytes bigint, content binary"
 
 
-def mirror_log(table: VersionedTable) -> DataFrame | None:
+def mirror_log(table: VersionedTable) -> DataFrame:
     """Every member version ever mirrored (all complete versions of the log)."""
-    return table.read_versions(table.versions(), schema=MIRROR_SCHEMA)
+    log = table.read_versions(table.versions(), schema=MIRROR_SCHEMA)
+    return log if log is not None else table.spark.createDataFrame([], MIRROR_SCHEMA)
 
 
 def mirror_members(members: DataFrame, table: VersionedTable) -> DataFrame:
@@ -123,9 +124,8 @@ def mirror_members(members: DataFrame, table: VersionedTable) -> DataFrame:
     Write errors propagate. Returns one row per name: the winner's keys and size.
     """
     incoming = mirror_candidates(members)
-    log = mirror_log(table)
-    if log is not None:
-        incoming = incoming.join(log.select("export_id", "member_pos"),
+    if table.versions():
+        incoming = incoming.join(mirror_log(table).select("export_id", "member_pos"),
                                  ["export_id", "member_pos"], "left_anti")
     if not incoming.isEmpty():
         table.append_version(incoming.select(*MIRROR_COLUMNS))

@@ -322,3 +322,15 @@ def test_mirror_log_appends_only_new_members(spark, tables_dir):
         if m["member"] != "projects.json":
             want[m["member"]] = m["content"]
     assert content == want and again.count() == len(want)
+
+
+def test_every_job_runs_on_empty_tables(spark, tmp_path):
+    import inspect
+    from questionnaire_spark.plans import queries
+    for name, schema in schemas.INPUT_TABLES.items():
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    jobs = [f for n, f in inspect.getmembers(queries, inspect.isfunction)
+            if not n.startswith("_") and f.__module__ == queries.__name__]
+    assert len(jobs) > 60
+    for job in jobs:
+        assert job(spark, str(tmp_path)).count() == 0, job.__name__
