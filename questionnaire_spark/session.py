@@ -10,12 +10,17 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
-                  app_name: str = "questionnaire_spark") -> SparkSession:
+                  app_name: str = "questionnaire_spark",
+                  target_partition_bytes: int = 128 * 1024 * 1024) -> SparkSession:
     """A session tuned for the library's jobs.
 
     AQE stays on so joins against small dimension tables become broadcasts
     only after their runtime size is measured, skewed join partitions are
     split, and shuffle partitions are coalesced to the data actually produced.
+    For a large landing, give ``shuffle_partitions`` about input bytes divided
+    by ``target_partition_bytes``: AQE starts from that many and coalesces
+    down towards partitions of the target size, so no shuffle partition has
+    to hold more than an executor can sort in memory.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -27,6 +32,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_partition_bytes))
     )
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
