@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "questionnaire_spark",
-                  target_partition_bytes: int = 128 * 1024 * 1024) -> SparkSession:
+                  target_partition_bytes: int = 64 * 1024 * 1024) -> SparkSession:
     """A session tuned for the library's jobs.
 
     AQE stays on so joins against small dimension tables become broadcasts
