@@ -348,3 +348,37 @@ SELECT l.export_id, l.member_pos, l.record_pos, l.answer_pos, l.project_id, l.qu
 FROM latest l LEFT JOIN snapshot s ON s.id = l.project_id
 LEFT JOIN products p ON p.product_id = s.entity_id
 LEFT JOIN firms f ON f.firm_id = p.firm_id"""
+
+EXPORT_INVENTORY_SQL = "WITH " + CHOSEN + LISTED + RESPONSE_CTES + """,
+kinds AS (
+  SELECT export_id, count(*) AS n_members,
+         count(*) FILTER (WHERE suffix(member, 'projects.json')) AS n_project_lists,
+         count(*) FILTER (WHERE suffix(member, 'responses.json')
+                          AND NOT suffix(member, 'projects.json')) AS n_response_files,
+         count(*) FILTER (WHERE NOT suffix(member, 'projects.json')
+                          AND NOT suffix(member, 'responses.json')) AS n_other,
+         sum(octet_length(content)) AS n_bytes
+  FROM export_members GROUP BY export_id),
+orphans AS (
+  SELECT export_id, count(*) AS n_orphans FROM (
+    SELECT DISTINCT export_id, member_pos, project_id FROM response_records r
+    WHERE NOT EXISTS (SELECT 1 FROM listed l
+                      WHERE l.export_id = r.export_id AND l.id = r.project_id))
+  GROUP BY export_id),
+missing AS (
+  SELECT export_id, count(*) AS n_missing FROM listed l
+  WHERE NOT EXISTS (SELECT 1 FROM response_records r
+                    WHERE r.export_id = l.export_id AND r.project_id = l.id)
+  GROUP BY export_id),
+n_listed AS (SELECT export_id, count(*) AS n_listed FROM listed GROUP BY export_id),
+malformed AS (SELECT export_id, count(*) AS n_malformed FROM framed WHERE elems IS NULL
+              GROUP BY export_id)
+SELECT e.export_id, e.archive,
+       coalesce(k.n_members, 0) AS n_members, coalesce(k.n_project_lists, 0) AS n_project_lists,
+       coalesce(k.n_response_files, 0) AS n_response_files, coalesce(k.n_other, 0) AS n_other,
+       coalesce(k.n_bytes, 0) AS n_bytes, coalesce(nl.n_listed, 0) AS n_listed,
+       coalesce(o.n_orphans, 0) AS n_orphans, coalesce(m.n_missing, 0) AS n_missing,
+       coalesce(b.n_malformed, 0) AS n_malformed
+FROM exports e LEFT JOIN kinds k USING (export_id) LEFT JOIN n_listed nl USING (export_id)
+LEFT JOIN orphans o USING (export_id) LEFT JOIN missing m USING (export_id)
+LEFT JOIN malformed b USING (export_id)"""
