@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questionnaire_spark.llm import (byte_bpe, exact_dedup, fingerprints, packing, token_counts,
-                                     warc)
+from questionnaire_spark.llm import (byte_bpe, exact_dedup, fingerprints, packing, personal_data,
+                                     token_counts, toxicity, warc)
 from questionnaire_spark.llm.tables import documents
 from questionnaire_spark.session import new_run_dir
 
@@ -68,3 +68,24 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     manifest = warc.write_archives(pages, warc.archive_folder(spark), CAPTURE_DATE)
     return warc.read_archives(manifest).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is to be labelled toxic, with the examples that say so."""
+    return toxicity.score_toxicity(documents(spark, tables),
+                                   spark.read.parquet(f"{tables}/labels.parquet"))
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document holds personal data, and how much of it fits the patterns."""
+    found = personal_data.find_personal_data(documents(spark, tables))
+    fitting = F.filter("spans", lambda s: s["pattern"])
+
+    def listed(spans):
+        return F.array_join(F.transform(
+            spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    numbers = [F.size(F.filter(fitting, lambda s, k=kind: s["kind"] == k)).cast("bigint")
+               .alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *numbers, F.sha2(listed(fitting), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
