@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, StringType, StructField,
+                               StructType)
 
 from questionnaire_spark.llm.lstm_crf import Tagger, decode, emissions, train
 
@@ -39,8 +41,9 @@ _CLASS = np.array([_SHOWN.find(chr(c).lower()) if chr(c).lower() in _SHOWN
                    else len(_SHOWN) + (0 if chr(c) in "0123456789" else 1 + chr(c).isalpha())
                    for c in range(0x250)] + [len(_SHOWN) + 2], np.uint8)
 
-SPANS = ("doc_id bigint, text string, "
-         "spans array<struct<kind:string,start:int,end:int,pattern:boolean>>")
+SPANS = ArrayType(StructType([
+    StructField("kind", StringType()), StructField("start", IntegerType()),
+    StructField("end", IntegerType()), StructField("pattern", BooleanType())]))
 _SPAN = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
                             ("pattern", pa.bool_())]))
 
@@ -161,22 +164,23 @@ def _finder(tagger: Tagger):
                 spans = [(s, True) for s in known] + [(s, False) for s in added]
                 rows.append([{"kind": KINDS[k], "start": a, "end": b, "pattern": p}
                              for (a, k, b), p in sorted(spans)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text"), pa.array(rows, _SPAN)],
-                ["doc_id", "text", "spans"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, _SPAN)],
+                                             [*batch.schema.names, "spans"])
     return find
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
-    """One row per row of ``documents``: doc_id, text, spans.
+    """The rows of ``documents`` with their spans; a column of that name is replaced.
 
     Spans are in code points, end exclusive, in order of start, then KINDS;
     ``pattern`` tells those of the patterns from those that the model adds,
-    which never overlap them. Null texts stay null and have no spans. Other
-    columns are ignored.
+    which never overlap them. Null texts stay null and have no spans. Only doc_id
+    and text are looked at.
     """
-    docs = documents.select(F.col("doc_id").cast("bigint"), "text")
-    return docs.mapInArrow(_finder(train_tagger(docs)), SPANS)
+    docs = documents.drop("spans")
+    found = StructType([*docs.schema.fields, StructField("spans", SPANS)])
+    tagger = train_tagger(docs.select("doc_id", "text"))
+    return docs.mapInArrow(_finder(tagger), found)
 
 
 def masked_text(text, spans):

@@ -38,14 +38,14 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return running[offsets[1:]] - running[offsets[:-1]]
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in runs of about SLICE_BYTES; nulls become empty texts."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """The texts in runs of about ``size`` bytes; nulls become empty texts."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
         yield texts.slice(start, stop - start)
         start = stop
 

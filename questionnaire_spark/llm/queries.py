@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questionnaire_spark.llm import (byte_bpe, exact_dedup, fingerprints, packing, personal_data,
-                                     token_counts, toxicity, warc)
+from questionnaire_spark.llm import (byte_bpe, exact_dedup, fingerprints, ngram_join, packing,
+                                     personal_data, suffix_dedup, token_counts, toxicity, warc)
 from questionnaire_spark.llm.tables import documents
 from questionnaire_spark.session import new_run_dir
 
@@ -78,14 +78,27 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Where each document holds personal data, and how much of it fits the patterns."""
-    found = personal_data.find_personal_data(documents(spark, tables))
+    found = personal_data.find_personal_data(
+        documents(spark, tables).select("doc_id", "text"))
     fitting = F.filter("spans", lambda s: s["pattern"])
 
     def listed(spans):
         return F.array_join(F.transform(
             spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    numbers = [F.size(F.filter(fitting, lambda s, k=kind: s["kind"] == k)).cast("bigint")
-               .alias(f"n_{kind}") for kind in personal_data.KINDS]
-    return found.select("doc_id", *numbers, F.sha2(listed(fitting), 256).alias("base_sha256"),
+    def number_of(kind):
+        own = F.filter(fitting, lambda s: s["kind"] == kind)
+        return F.size(own).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number_of, personal_data.KINDS), F.sha2(listed(fitting), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents links of high similarity connect, by the smallest doc_id among them."""
+    return ngram_join.link_documents(documents(spark, tables))
+
+
+def without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What remains of each document without the long passages that occur more than once."""
+    return suffix_dedup.remove_repeats(documents(spark, tables))
