@@ -259,21 +259,21 @@ def find_links(sets: DataFrame) -> DataFrame:
         ",", whole, F.array_join(F.col("members").cast("array<string>"), ",")), 256).alias("same"))
     equal = stored(keyed.join(keyed.groupBy("same").agg(F.min("doc_id").alias("a")), "same")
                    .select("a", F.col("doc_id").alias("b")), "equal-sets")
-    single = alive.join(equal.where("a = b").select(F.col("a").alias("doc_id")), "doc_id")
+    # documents are grouped and dealt out by their ids; their sets follow once, at the end
     prefix = F.slice("members", 1, F.least("prefix", F.size("members")))
-    single = single.withColumn("shared_prefix", prefix)
-    key = F.xxhash64("n_shingles", "shared_prefix")
-    named = single.withColumn("key", key)
+    named = (alive.select("doc_id", F.xxhash64("n_shingles", prefix).alias("key"))
+             .join(equal.where("a = b").select(F.col("a").alias("doc_id")), "doc_id"))
     leaders = named.groupBy("key").agg(F.min("doc_id").alias("group_id"))
-    grouped = stored(named.join(leaders, "key").drop("key"), "groups")
+    grouped = stored(named.join(leaders, "key").select("doc_id", "group_id"), "groups")
 
     # groups that share a prefix member, each tied to the first one that has it
     tokens = stored(grouped.where("doc_id = group_id")
+                    .join(alive.select("doc_id", prefix.alias("shared_prefix")), "doc_id")
                     .select("group_id", F.explode("shared_prefix").alias("token")), "prefixes")
     tied = (tokens.join(tokens.groupBy("token").agg(F.min("group_id").alias("a")), "token")
             .select("a", F.col("group_id").alias("b")).distinct())
     near = connect(tied).withColumnRenamed("id", "group_id")
-    placed = grouped.drop("shared_prefix").join(near, "group_id")
+    placed = grouped.join(near, "group_id")
     numbers = placed.groupBy("component").agg(F.count(F.lit(1)).alias("documents"))
     blocks = numbers.where("documents > 1").agg(F.sum("documents")).first()[0] or 0
     # small components share blocks; a large one is cut, and its parts meet in pairs
@@ -283,7 +283,7 @@ def find_links(sets: DataFrame) -> DataFrame:
     dealt = (placed.join(numbers.where("documents > 1").withColumn("cuts", cuts), "component")
              .withColumn("cell", cell)
              .select("*", partner)
-             .select("doc_id", "n_shingles", "group_id", "prefix", "members",
+             .select("doc_id", "group_id",
                      F.when(F.col("cell") == F.col("partner"), -1).otherwise(F.col("cell"))
                      .alias("side"),
                      F.when(F.col("cuts") == 1, F.pmod(F.xxhash64("component"),
@@ -291,7 +291,7 @@ def find_links(sets: DataFrame) -> DataFrame:
                      .otherwise(F.col("component")).alias("block"), "cuts",
                      F.least("cell", "partner").alias("low"),
                      F.greatest("cell", "partner").alias("high")))
-    found = (dealt.groupBy("block", F.col("cuts") > 1, "low", "high")
+    found = (alive.join(dealt, "doc_id").groupBy("block", F.col("cuts") > 1, "low", "high")
              .applyInArrow(link_block, LINKS))
     return equal.where("a < b").union(found)
 
