@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import json
+import os
 from functools import cache
 from pathlib import Path
 
@@ -61,6 +62,7 @@ def tokenizer_json(ranks: dict[bytes, int]) -> str:
 @cache
 def _loaded(text: str):
     """The tokenizer and its byte table: all tokens' bytes end to end, starts and lengths."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     from tokenizers import Tokenizer
 
     back = {c: b for b, c in byte_characters().items()}

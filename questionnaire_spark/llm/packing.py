@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import zlib
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questionnaire_spark.llm.pieces import encode_texts
+from questionnaire_spark.llm.pieces import encode_texts, file_encoder
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint")
 PACKED = PIECES + ", sequence_id bigint, offset bigint"
@@ -19,22 +18,12 @@ PACKED = PIECES + ", sequence_id bigint, offset bigint"
 GROUP_DOCUMENTS = 4000
 
 
-@cache
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
-
-
 def _cutter(path: str, end_id: int, length: int):
     """Encodes documents and cuts each into full sequences and a rest."""
-    def encode(texts):
-        return [e.ids for e in _tokenizer(path).encode_batch_fast(texts, add_special_tokens=False)]
-
     def cut(batches):
         for batch in batches:
             doc_ids, row = batch.column("doc_id").to_pylist(), 0
-            for ids, counts in encode_texts(batch.column("text"), encode):
+            for ids, counts in encode_texts(batch.column("text"), file_encoder(path)):
                 rows, at = [], 0
                 for n in counts.tolist():
                     own = np.append(ids[at:at + n], np.uint32(end_id)).astype("<u4")

@@ -9,7 +9,10 @@ characters touch, or that hold a NUL, are encoded whole.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +23,24 @@ WHITE = r"\x{09}-\x{0D} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{
 TOUCHING = rf"[{WHITE}][{WHITE}]|\x{{00}}"
 
 #: Bytes of text encoded at a time.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
+#: Pieces handed to the tokenizer at a time; what it returns is far larger than their ids.
+ENCODED_PIECES = 5000
 
 Encode = Callable[[list[str]], list[list[int]]]
 
 
+@cache
+def file_encoder(path: str) -> Encode:
+    """Encodes with a vocabulary file of the tokenizers library, adding no special tokens."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(
+        texts, add_special_tokens=False)]
+
+
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The runs ``values[start:start + length]``, end to end."""
     ends = np.cumsum(lengths)
@@ -58,9 +74,13 @@ def encode_slice(texts: pa.Array, encode: Encode) -> tuple[np.ndarray, np.ndarra
     offsets = parts.offsets.to_numpy()
     coded = parts.flatten().dictionary_encode()
     uncut = texts.filter(whole).to_pylist()
-    encoded = encode(coded.dictionary.to_pylist() + uncut)
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    values = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
+    pieces = coded.dictionary.to_pylist() + uncut
+    lengths, values = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+    for k in range(0, len(pieces), ENCODED_PIECES):
+        encoded = encode(pieces[k:k + ENCODED_PIECES])
+        lengths.append(np.fromiter(map(len, encoded), np.int64))
+        values.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
+    lengths, values = np.concatenate(lengths), np.concatenate(values)
     starts = np.cumsum(lengths) - lengths
 
     which = coded.indices.to_numpy().astype(np.int64)

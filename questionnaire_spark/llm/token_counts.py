@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -11,31 +10,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questionnaire_spark.llm.pieces import encode_texts
+from questionnaire_spark.llm.pieces import encode_texts, file_encoder
 from questionnaire_spark.llm.tables import stored, whole_text
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens bigint"
 
 
-@cache
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
-
-
 def tokenizer_version(path: str) -> str:
     """Digest of a tokenizer's file; counts of another version are never reused."""
     return hashlib.sha256(Path(path).read_bytes()).hexdigest()
 
 
 def _counter(path: str, version: str):
-    def encode(texts):
-        return [e.ids for e in _tokenizer(path).encode_batch_fast(texts, add_special_tokens=False)]
-
     def count(batches):
         for batch in batches:
-            counts = [n for _, n in encode_texts(batch.column("text"), encode)]
+            counts = [n for _, n in encode_texts(batch.column("text"),
+                                                  file_encoder(path))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([version] * batch.num_rows, pa.string()), batch.column("digest"),
                  pa.array(np.concatenate(counts) if counts else [], pa.int64())],
