@@ -85,19 +85,6 @@ def member_kind(member: Column) -> Column:
             .otherwise(F.lit("other")))
 
 
-def json_object_array(text: Column) -> Column:
-    """The elements of a JSON array of objects, each as its JSON text.
-
-    Null unless the whole text is one JSON array whose elements are all
-    objects: cut-off files, other top-level values, trailing garbage and
-    arrays holding scalars or nulls are rejected.
-    """
-    elements = F.from_json(text, "array<string>")
-    framed = text.rlike(rf"^{JSON_SPACE}*\[") & text.rlike(rf"\]{JSON_SPACE}*$")
-    all_objects = F.forall(elements, lambda e: F.coalesce(e.startswith("{"), F.lit(False)))
-    return F.when(framed & all_objects, elements)
-
-
 def json_array_framed(text: Column) -> Column:
     """Whether text is framed as one JSON array: '[' first and ']' last, white space aside."""
     return F.coalesce(text.rlike(rf"^{JSON_SPACE}*\[") & text.rlike(rf"\]{JSON_SPACE}*$"),
@@ -113,9 +100,10 @@ def canonical_json(json_text: Column) -> Column:
     """JSON text in a canonical form (sorted keys, no insignificant white space).
 
     Two texts with the same parsed value give the same canonical text, so it
-    serves as an equality key for "compared as parsed JSON".
+    serves as an equality key for "compared as parsed JSON". Text that has no
+    such form, for instance an object that repeats a key, stays as it is.
     """
-    return F.to_json(F.try_parse_json(json_text))
+    return F.coalesce(F.to_json(F.try_parse_json(json_text)), json_text)
 
 
 def variant_number(v: Column) -> Column:

@@ -98,12 +98,13 @@ def latest_answers(members: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- typing
 
-def _json_string_array(value):
+def json_string_array(value):
     # the value when it is a JSON array whose elements are all strings
     v = F.try_parse_json(value)
+    items = F.from_json(value, "array<string>")
     return F.when(
-        F.coalesce(F.schema_of_variant(v).rlike(r"^ARRAY<(STRING|VOID)>$"), F.lit(False)),
-        F.from_json(value, "array<string>"))
+        F.coalesce(F.schema_of_variant(v).rlike(r"^ARRAY<(STRING|VOID)>$"), F.lit(False))
+        & F.forall(items, lambda i: i.isNotNull()), items)
 
 
 def _bookend(value, i: int):
@@ -141,7 +142,7 @@ def typed_columns(answers: DataFrame) -> DataFrame:
         F.when(rt == "type_numeric", qf.plain_decimal(value))
         .when(rt == "type_percentage", _percentage(value)).alias("value_number"),
         F.when(rt.isin(*schemas.BOOLEAN_TYPES), boolean).alias("value_bool"),
-        F.when(rt.isin(*schemas.LIST_TYPES), _json_string_array(value)).alias("value_list"),
+        F.when(rt.isin(*schemas.LIST_TYPES), json_string_array(value)).alias("value_list"),
         F.when(rt == "type_bookends", _bookend(value, 0)).alias("value_min"),
         F.when(rt == "type_bookends", _bookend(value, 1)).alias("value_max"),
     )
@@ -191,7 +192,7 @@ def choice_options(members: DataFrame) -> DataFrame:
     """One row per chosen option of each multiple-choice answer."""
     answers = all_answers(members).where(F.col("response_type") == "type_checkbox")
     return (answers.select(*ANSWER_KEY, "project_id", "question_id",
-                           _json_string_array(F.col("value")).alias("options"))
+                           json_string_array(F.col("value")).alias("options"))
             .select(*ANSWER_KEY, "project_id", "question_id",
                     F.posexplode("options").alias("option_pos", "option")))
 

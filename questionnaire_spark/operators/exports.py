@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from questionnaire_spark import functions as qf
-from questionnaire_spark.operators.answers import ANSWER_KEY, all_answers, answer_rows
+from questionnaire_spark.operators.answers import (
+    ANSWER_KEY, all_answers, answer_rows, json_string_array,
+)
 from questionnaire_spark.operators.records import (
     bad_keys, chosen_project_records, malformed_members, parsed_members, response_keys,
     response_record_rows,
@@ -126,13 +128,9 @@ def attach_responses(members: DataFrame) -> DataFrame:
 def attachment_links(members: DataFrame) -> DataFrame:
     """Attachment answers' file names linked to document members of the same archive."""
     answers = all_answers(members).where(F.col("response_type") == "type_attachment")
-    files = F.from_json(F.col("value"), "array<string>")
-    is_string_list = F.coalesce(
-        F.schema_of_variant(F.try_parse_json("value")).rlike(r"^ARRAY<(STRING|VOID)>$"),
-        F.lit(False))
+    files = json_string_array(F.col("value"))
     folder = F.regexp_replace(F.col("member"), r"/responses/responses\.json$", "")
-    linked = (answers.where(is_string_list)
-              .select(*ANSWER_KEY, "project_id", folder.alias("folder"),
+    linked = (answers.select(*ANSWER_KEY, "project_id", folder.alias("folder"),
                       F.posexplode(files).alias("file_pos", "file_name"))
               .withColumn("target", F.concat("folder", F.lit("/documents/"), "file_name")))
     names = member_names(members).select("export_id", F.col("member").alias("target"),

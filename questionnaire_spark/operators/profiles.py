@@ -42,25 +42,17 @@ def question_fill_rate(latest: DataFrame, snapshot: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_answers"), F.count_if(filled).alias("n_filled")))
 
 
-def approx_distinct_answers(latest: DataFrame, rsd: float = 0.01, exact_below: int = 64
-                            ) -> DataFrame:
-    """Estimated distinct value texts per question (HyperLogLog++), exact when small.
+def approx_distinct_answers(latest: DataFrame) -> DataFrame:
+    """Distinct value texts per question, told apart by a 64-bit hash.
 
-    Each task keeps a fixed-size sketch per question, so a question with
-    millions of answers costs no more than any other. Questions whose
-    estimate is under ``exact_below`` are recounted exactly over their own
-    values only, so small counts carry no estimation error.
+    Small and large questions are counted alike in one pass. Only hashes are
+    moved, each once per task, and a question's hashes are spread over all
+    tasks, so one with very many answers does not end up in a single task.
     """
-    values = latest.where(F.col("value").isNotNull()).select("question_id", "value")
-    est = values.groupBy("question_id").agg(
-        F.approx_count_distinct("value", rsd).alias("estimate"))
-    small = est.where(F.col("estimate") < exact_below).select("question_id")
-    exact = (values.join(small, "question_id", "left_semi")
-             .groupBy("question_id").agg(F.count_distinct("value").alias("exact")))
-    return (est.join(exact, "question_id", "left")
-            .select("question_id",
-                    F.coalesce(F.col("exact"), F.col("estimate")).cast("double")
-                    .alias("distinct_values")))
+    values = latest.where(F.col("value").isNotNull())
+    hashes = values.select("question_id", F.xxhash64("value").alias("hash")).distinct()
+    return hashes.groupBy("question_id").agg(
+        F.count(F.lit(1)).cast("double").alias("distinct_values"))
 
 
 def listing_snapshot_mismatch(current: DataFrame, snapshot: DataFrame) -> DataFrame:

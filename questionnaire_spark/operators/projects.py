@@ -25,8 +25,7 @@ def _typed_listing(listing: DataFrame) -> DataFrame:
         qf.leading_date(F.col("created_at")).alias("created_at"),
         qf.leading_date(F.col("started_at")).alias("started_at"),
         qf.leading_date(F.col("completed_at")).alias("completed_at"),
-        "custom_fields",
-        F.col("id").alias("raw_id"))
+        "custom_fields")
 
 
 def listing_typed(listing: DataFrame) -> DataFrame:
@@ -35,9 +34,8 @@ def listing_typed(listing: DataFrame) -> DataFrame:
 
 
 def listing_rejects(listing: DataFrame) -> DataFrame:
-    """The quarantine side of :func:`listing_typed`: rows whose id is not an integer."""
-    return (_typed_listing(listing).where(F.col("id").isNull())
-            .select("pull_id", "pulled_at", "record_pos", "raw_id"))
+    """The quarantine side of :func:`listing_typed`: rows whose id is not an integer, as landed."""
+    return listing.where(qf.strict_integer(F.col("id")).isNull())
 
 
 def current_projects(listing: DataFrame) -> DataFrame:

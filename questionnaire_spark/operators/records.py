@@ -1,8 +1,9 @@
 """Parsing project lists and response files into records, with quarantine.
 
 Each member's content is parsed once, straight into an array of records of a
-declared all-text schema, and keys are then cast by the integer rule. Unparseable members go to :func:`malformed_members`, records
-with a bad key to :func:`bad_keys`; neither ever reaches the typed outputs.
+declared all-text schema, and keys are then cast by the integer rule. Unparseable
+members go to :func:`malformed_members`, records with a bad key to
+:func:`bad_keys`; neither ever reaches the typed outputs.
 Everything here is a per-row projection or ``posexplode``: no shuffle.
 """
 
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 
 from questionnaire_spark import functions as qf
 from questionnaire_spark import schemas
-from pyspark.sql.types import ArrayType
 
 
 # Key-only record shapes: enough to locate records without materialising them.
@@ -28,8 +28,8 @@ def parsed_members(members: DataFrame, kind: str, keys_only: bool = False) -> Da
 
     ``records`` is the top-level array parsed straight into the kind's
     declared all-text record schema, or null when the member is malformed:
-    not UTF-8, not framed as one JSON array (a bare object or trailing text
-    is rejected), or holding an element that is not an object. ``elements``
+    not UTF-8, not one JSON array (a bare object, text after the array or
+    single quotes are rejected), or holding an element that is not an object. ``elements``
     holds each element's own JSON text; it is only computed by callers that
     select it (quarantine of bad keys, exact-repeat detection).
     """
@@ -44,9 +44,11 @@ def parsed_members(members: DataFrame, kind: str, keys_only: bool = False) -> Da
         "export_id", "archive", "member", "member_pos",
         F.octet_length("content").cast("bigint").alias("n_bytes"),
         qf.utf8_text(F.col("content")).alias("_text"))
-    record = schema if isinstance(schema, str) else ArrayType(schema)
-    record = f"array<{record}>" if isinstance(record, str) else record
-    parsed = decoded.select("*", F.from_json("_text", record).alias("_parsed"))
+    record = f"array<{schema if isinstance(schema, str) else schema.simpleString()}>"
+    # as the value of an object, since a reader of a bare array stops at its end
+    whole = F.concat(F.lit('{"v":'), F.col("_text"), F.lit("}"))
+    parsed = decoded.select("*", F.from_json(
+        whole, f"struct<v:{record}>", {"allowSingleQuotes": "false"})["v"].alias("_parsed"))
     valid = (qf.json_array_framed(F.col("_text")) & F.col("_parsed").isNotNull()
              & F.forall("_parsed", lambda r: r.isNotNull()))
     return parsed.select(
@@ -64,15 +66,21 @@ def malformed_members(members: DataFrame) -> DataFrame:
 
 
 def _exploded(parsed: DataFrame, with_text: bool) -> DataFrame:
-    cols = ["export_id", "archive", "member", "member_pos",
-            F.posexplode("records").alias("record_pos", "rec")]
-    out = parsed.where(F.col("records").isNotNull())
+    """One row per record; ``with_text`` adds its own JSON text as ``element``.
+
+    Members without records are dropped after the explode. A filter on the
+    records before it would be pushed below the parse and repeat it, and each
+    record carries only its own text, so memory follows the member's size.
+    """
+    keys = ["export_id", "archive", "member", "member_pos"]
     if with_text:
-        out = out.select(*cols, "elements").withColumn(
-            "element", F.get(F.col("elements"), F.col("record_pos"))).drop("elements")
+        pairs = F.arrays_zip("records", "elements")
+        out = (parsed.select(*keys, F.posexplode_outer(pairs).alias("record_pos", "pair"))
+               .select(*keys, "record_pos", F.col("pair.records").alias("rec"),
+                       F.col("pair.elements").alias("element")))
     else:
-        out = out.select(*cols)
-    return out
+        out = parsed.select(*keys, F.posexplode_outer("records").alias("record_pos", "rec"))
+    return out.where(F.col("record_pos").isNotNull())
 
 
 def parsed_project_elements(members: DataFrame, with_text: bool = False) -> DataFrame:

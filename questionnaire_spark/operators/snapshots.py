@@ -49,8 +49,9 @@ def merge_records(records: DataFrame, previous: DataFrame | None = None) -> Data
     """Merge project records into a snapshot, the last record per id winning.
 
     ``records`` carry export_id and record_pos; ``previous`` is an earlier
-    snapshot (without order columns) whose rows lose to any record. The
-    winner's export_id is kept so callers can find the archive holding each
+    snapshot. Its rows lose to records of the same or a later archive and keep
+    their place against an older one that arrives late; rows without an
+    export_id lose to any record. The winner's export_id is kept so callers can find the archive holding each
     project's current record.
     """
     fields = [c for c in schemas.PROJECT_COLUMNS]
@@ -62,7 +63,7 @@ def merge_records(records: DataFrame, previous: DataFrame | None = None) -> Data
              else F.lit(None).cast("bigint")).alias("export_id"),
             F.lit(None).cast("int").alias("record_pos"), *fields)
         tagged = prev.unionByName(tagged)
-    merged = last_per_id(tagged, ["_gen", "export_id", "record_pos"],
+    merged = last_per_id(tagged, ["export_id", "_gen", "record_pos"],
                          ["export_id", "record_pos", *fields])
     return with_storage_keys(merged)
 

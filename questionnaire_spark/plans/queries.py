@@ -171,6 +171,10 @@ def listing_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return proj.listing_typed(_listing(spark, tables_dir))
 
 
+def listing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return proj.listing_rejects(_listing(spark, tables_dir))
+
+
 def current_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _current(spark, tables_dir)
 

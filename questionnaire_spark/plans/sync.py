@@ -20,8 +20,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from questionnaire_spark import schemas
 from questionnaire_spark.operators import snapshots as snap_ops
+from questionnaire_spark.operators.exports import load_rejects
 from questionnaire_spark.sinks.files import mirror_members
 from questionnaire_spark.sinks.versions import VersionedTable
 
@@ -58,6 +58,10 @@ class SyncState:
     def mirror(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/mirror")
 
+    @property
+    def rejects(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/rejects")
+
     def current_store(self, base_store: DataFrame) -> DataFrame:
         stored = self.store.read(schema=STORE_SCHEMA)
         return stored if stored is not None else snap_ops.typed_store(base_store)
@@ -106,7 +110,9 @@ def sync_export(state: SyncState, members: DataFrame, base_store: DataFrame,
     2. write the snapshot as a new complete version;
     3. upsert only rows that differ from the store, as a new store version,
        skipping the write when none differ;
-    4. mirror every other member by name.
+    4. write what could not be used (unparseable members, bad keys) as a new
+       version of the rejects;
+    5. mirror every other member by name.
     Failed writes raise.
     """
     previous = state.current_snapshot()
@@ -115,19 +121,12 @@ def sync_export(state: SyncState, members: DataFrame, base_store: DataFrame,
     snap_version = state.snapshots.append_version(merged)
     snapshot = state.snapshots.read(snap_version, schema=SNAPSHOT_SCHEMA)
     store_version, n, store = upsert_changes(state, snapshot, base_store)
+    state.rejects.append_version(load_rejects(members))
     if mirror:
         mirror_members(members, state.mirror)
     return SyncResult(snap_version, store_version, n, store)
 
 
-def snapshot_projection(df: DataFrame) -> DataFrame:
-    return df.select(*schemas.SNAPSHOT_COLUMNS)
-
-
-def store_projection(df: DataFrame) -> DataFrame:
-    return df.select(*schemas.STORE_COLUMNS)
-
-
 def upsert_latest_archive(state: SyncState, members: DataFrame, base_store: DataFrame
                           ) -> DataFrame:
     """Upsert every record of the newest archive's chosen list (changed or not)."""

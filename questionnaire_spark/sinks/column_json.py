@@ -22,15 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_ENTRY = r'^( +)(,?)("(?:[^"\\]|\\.)*")\s*:\s*(.*)$'
-_HEADER = r'^( +)(,?)("(?:[^"\\]|\\.)*")\s*:\s*\{\s*$'
+_ENTRY = r'(?s)^( +)(,?)("(?:[^"\\]|\\.)*")\s*:\s*(.*)$'
+_HEADER = r'(?s)^( +)(,?)("(?:[^"\\]|\\.)*")\s*:\s*\{\s*$'
 
 
 def _json_value(c):
     # JSON text of one value; a null becomes the JSON literal null
     wrapped = F.to_json(F.struct(c.alias("v")))
     return F.when(c.isNull(), F.lit("null")).otherwise(
-        F.regexp_extract(wrapped, r'^\{"v":(.*)\}$', 1))
+        F.regexp_extract(wrapped, r'(?s)^\{"v":(.*)\}$', 1))
 
 
 def write_column_json(df: DataFrame, path: str, label: str) -> None:
@@ -43,7 +43,7 @@ def write_column_json(df: DataFrame, path: str, label: str) -> None:
     columns = df.columns
     spark = df.sparkSession
     lab = F.to_json(F.struct(F.col(label).cast("string").alias("l")))
-    lab = F.regexp_extract(lab, r'^\{"l":(.*)\}$', 1)
+    lab = F.regexp_extract(lab, r'(?s)^\{"l":(.*)\}$', 1)
     entries = df.select(lab.alias("label"), F.explode(F.array(*[
         F.struct(F.lit(i).alias("k"), _json_value(F.col(c)).alias("value"))
         for i, c in enumerate(columns)])).alias("e")).select("e.k", "label", "e.value")

@@ -9,7 +9,6 @@ kept as versions of a Parquet table, so it needs no Python at all.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 import pyarrow as pa
@@ -18,7 +17,8 @@ from pyspark.sql import functions as F
 
 from questionnaire_spark import functions as qf
 from questionnaire_spark import schemas
-from questionnaire_spark.session import checkpoint_root
+from questionnaire_spark.session import checkpoint_root, new_run_dir
+from questionnaire_spark.sinks.filesystem import file_system
 from questionnaire_spark.sinks.versions import VersionedTable
 
 UNPACK_RESULT = ("export_id bigint, member_pos int, member string, accepted boolean, "
@@ -33,6 +33,7 @@ def unpack_path(archive, member):
 
 def _writer(root: str):
     def write_batches(batches):
+        system, base = file_system(root)
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()
@@ -40,13 +41,13 @@ def _writer(root: str):
             for rel, data, win in zip(paths, contents, winners):
                 if rel is None or not win:
                     continue
-                target = os.path.join(root, rel)
-                os.makedirs(os.path.dirname(target), exist_ok=True)
+                target = f"{base}/{rel}"
+                system.create_dir(target.rsplit("/", 1)[0], recursive=True)
                 # write beside the target, then rename: readers never see half a file
                 tmp = f"{target}.{uuid.uuid4().hex}.part"
-                with open(tmp, "wb") as fh:
-                    fh.write(data)
-                os.replace(tmp, target)
+                with system.open_output_stream(tmp, compression=None) as out:
+                    out.write(data)
+                system.move(tmp, target)
             yield pa.RecordBatch.from_pydict(
                 {n: batch.column(n) for n in ("export_id", "member_pos", "member", "accepted",
                                               "path", "n_bytes")})
@@ -67,14 +68,15 @@ def unpack_archives(members: DataFrame, root: str) -> DataFrame:
         safe.alias("accepted"),
         F.when(safe, unpack_path(F.col("archive"), F.col("member"))).alias("path"),
         F.octet_length("content").cast("bigint").alias("n_bytes"))
-    # the winner of each target path: keys only, so the shuffle carries no content
-    winners = (keyed.where("accepted").groupBy("path")
-               .agg(F.max(F.struct("export_id", "member_pos")).alias("w"))
-               .select(F.col("w.export_id").alias("export_id"),
-                       F.col("w.member_pos").alias("member_pos"),
-                       F.lit(True).alias("winner")))
-    flagged = (keyed.join(winners, ["export_id", "member_pos"], "left")
-               .withColumn("winner", F.coalesce("winner", F.lit(False))))
+    # paths that occur twice, from names alone; stored, so that their usually small size is
+    # known to the planner and content need not be shuffled to meet them
+    repeated = new_run_dir(members.sparkSession, "repeated-paths")
+    (keyed.where("accepted").groupBy("path")
+     .agg(F.max(F.struct("export_id", "member_pos")).alias("last"), F.count("path").alias("n"))
+     .where("n > 1").select("path", "last").write.parquet(repeated))
+    last = members.sparkSession.read.parquet(repeated)
+    flagged = keyed.join(last, "path", "left").withColumn("winner", F.coalesce(
+        F.struct("export_id", "member_pos") == F.col("last"), F.lit(True)))
     report = flagged.mapInArrow(_writer(root), UNPACK_RESULT)
     # run the writes exactly once and keep the small report, cut from its lineage
     checkpoint_root(report.sparkSession)

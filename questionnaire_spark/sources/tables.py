@@ -24,22 +24,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition a scan that yields fewer partitions than the cluster has cores.
+def export_members(spark: SparkSession, tables_dir: str, partitions: int | None = None
+                   ) -> DataFrame:
+    """Landed archive members.
 
-    Member content is parsed with CPU-heavy JSON functions. A large landing
-    is read by many tasks already and is left alone; a scan of a few large
-    row groups would put all parsing on a few cores, so it is spread over
-    the default parallelism first (a small shuffle at that size).
+    ``partitions`` deals them out anew before they are parsed, which helps with
+    a landing of a few large row groups; it moves all content once.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys)
-
-
-def export_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "export_members"), ["export_id", "member_pos"])
+    members = read_table(spark, tables_dir, "export_members")
+    return members.repartition(partitions, "export_id", "member_pos") if partitions else members
 
 
 def exports(spark: SparkSession, tables_dir: str) -> DataFrame:
