@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questionnaire_spark.llm.pieces import encode_texts, gather, sums
+from questionnaire_spark.llm.pieces import encode_texts, gather, remembered, sums
 
 ENCODED = "doc_id bigint, ids array<int>, split_characters bigint"
 DECODED = "doc_id bigint, ids array<int>, split_characters bigint, decoded binary"
@@ -61,7 +61,7 @@ def tokenizer_json(ranks: dict[bytes, int]) -> str:
 
 @cache
 def _loaded(text: str):
-    """The tokenizer and its byte table: all tokens' bytes end to end, starts and lengths."""
+    """The tokenizer's encoding and its byte table: all tokens' bytes end to end, starts and lengths."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     from tokenizers import Tokenizer
 
@@ -71,7 +71,10 @@ def _loaded(text: str):
     for token, i in vocabulary.items():
         table[i] = bytes(map(back.__getitem__, token))
     lengths = np.array([len(t) for t in table], np.int64)
-    return (Tokenizer.from_str(text), np.frombuffer(b"".join(table), np.uint8),
+    tokenizer = Tokenizer.from_str(text)
+    encode = remembered(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(
+        texts, add_special_tokens=False)])
+    return (encode, np.frombuffer(b"".join(table), np.uint8),
             np.cumsum(lengths) - lengths, lengths)
 
 
@@ -88,11 +91,7 @@ def token_offsets(ids: np.ndarray, table: np.ndarray, starts: np.ndarray,
 
 def _encoder(text: str):
     def encode(batches):
-        tokenizer, table, starts, lengths = _loaded(text)
-
-        def ids_of(texts):
-            return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
+        ids_of, table, starts, lengths = _loaded(text)
         for batch in batches:
             row = 0
             for ids, counts in encode_texts(batch.column("text"), ids_of):

@@ -10,6 +10,7 @@ characters touch, or that hold a NUL, are encoded whole.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import chain
@@ -30,6 +31,23 @@ ENCODED_PIECES = 5000
 Encode = Callable[[list[str]], list[list[int]]]
 
 
+def remembered(encode: Encode, pieces: int = 1_000_000, longest: int = 40) -> Encode:
+    """``encode`` with a memory of short pieces, emptied when it holds too many."""
+    known: dict[str, array] = {}
+
+    def look_up(texts):
+        found = list(map(known.get, texts))
+        new = [k for k, ids in enumerate(found) if ids is None]
+        for k, ids in zip(new, encode([texts[k] for k in new])):
+            found[k] = array("I", ids)
+            if len(texts[k]) <= longest:
+                known[texts[k]] = found[k]
+        if len(known) > pieces:
+            known.clear()
+        return found
+    return look_up
+
+
 @cache
 def file_encoder(path: str) -> Encode:
     """Encodes with a vocabulary file of the tokenizers library, adding no special tokens."""
@@ -37,8 +55,8 @@ def file_encoder(path: str) -> Encode:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(
-        texts, add_special_tokens=False)]
+    return remembered(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(
+        texts, add_special_tokens=False)])
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
