@@ -1,8 +1,9 @@
 """Tokenizing columns of texts by encoding each distinct piece of a batch once.
 
 Byte-level and word-end BPE never merge across the start of a white-space
-character that stands between two others, so a text may be cut before each
-single blank or line feed and its pieces encoded apart. Most pieces repeat,
+character that stands between two others, nor from a Latin letter or digit to a
+punctuation mark other than the apostrophe. So a text may be cut before each
+single blank, line feed or such mark and its pieces encoded apart. Most repeat,
 which leaves the tokenizer a fraction of the text. Texts in which white space
 characters touch, or that hold a NUL, are encoded whole.
 """
@@ -22,6 +23,9 @@ import pyarrow.compute as pc
 WHITE = r"\x{09}-\x{0D} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 #: Texts that hold a match are not cut (RE2 syntax).
 TOUCHING = rf"[{WHITE}][{WHITE}]|\x{{00}}"
+#: A Latin letter or digit and the mark before which a text is cut. The bar is left out, since
+#: special tokens hold it, and so is U+0130, whose lower case ends in a combining mark.
+MARK = r"([0-9A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{24F}])([!-&(-/:-@\[-`{}~])"
 
 #: Bytes of text encoded at a time.
 SLICE_BYTES = 8 << 20
@@ -88,6 +92,7 @@ def encode_slice(texts: pa.Array, encode: Encode) -> tuple[np.ndarray, np.ndarra
     """Token ids of all texts, end to end, and the number of ids of each text."""
     whole = pc.match_substring_regex(texts, TOUCHING)
     marked = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n")
+    marked = pc.replace_substring_regex(marked, MARK, "\\1\0\\2")
     parts = pc.split_pattern(pc.if_else(whole, "", marked), "\0")
     offsets = parts.offsets.to_numpy()
     coded = parts.flatten().dictionary_encode()

@@ -5,15 +5,18 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from questionnaire_spark.llm import (byte_bpe, exact_dedup, fingerprints, ngram_join, packing,
-                                     personal_data, suffix_dedup, token_counts, toxicity, warc)
+                                     personal_data, pieces, suffix_dedup, token_counts, toxicity,
+                                     warc)
 from tests.llm.rows import SCHEMA, made_documents
 
 DOCS = [(i, t or "") for i, t, *_ in made_documents()]
@@ -149,6 +152,21 @@ def test_token_counts_come_from_the_cache(docs, empty, tmp_path):
     assert token_counts.count_tokens(empty, f"{tmp_path}/none", path).count() == 0
 
 
+def test_texts_encode_the_same_in_pieces():
+    from tokenizers import Tokenizer
+
+    parts = ["a", "B", "'s", "'", ".", ",", "<|endoftext|>", "<|startoftext|>", "|", "1", "é",
+             "e\u0301", "\u0338", "<", ">", "-", " ", "\n", "don't", "中", "%%%", "\u0130", "²"]
+    drawn = random.Random(3)
+    texts = ["".join(drawn.choices(parts, k=drawn.randint(0, 12))) for _ in range(5000)]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        plain = Tokenizer.from_file(vocabulary(name)).encode_batch(texts, add_special_tokens=False)
+        got = [own.tolist() for ids, counts in pieces.encode_texts(
+            pa.array(texts), pieces.file_encoder(vocabulary(name)))
+            for own in np.split(ids, np.cumsum(counts)[:-1])]
+        assert got == [e.ids for e in plain]
+
+
 def test_packed_pieces_hold_every_token_once(docs, empty):
     from tokenizers import Tokenizer
 
@@ -163,9 +181,9 @@ def test_packed_pieces_hold_every_token_once(docs, empty):
     assert Counter(tuple(r)[:5] for r in packed) == want
     for r in packed:
         bins[r.sequence_id].append((r.offset, r.length))
-    for pieces in bins.values():
-        ends = np.cumsum([n for _, n in sorted(pieces)])
-        assert [o for o, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= 256
+    for own in bins.values():
+        ends = np.cumsum([n for _, n in sorted(own)])
+        assert [o for o, _ in sorted(own)] == [0, *ends[:-1]] and ends[-1] <= 256
     assert packing.pack_documents(empty, path).count() == 0
 
 
