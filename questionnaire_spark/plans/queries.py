@@ -36,6 +36,10 @@ SYNC_AS_OF = date(2026, 12, 1)
 UPDATED_WINDOW = (date(2025, 1, 1), date(2025, 3, 31))
 STORE_PARTITION = "30000007"
 ID_BATCH_SIZE = 500
+#: A grid question with fixed headers, and the columns that its report gives them.
+HOLDINGS_QUESTION = 41310
+HOLDINGS_HEADERS = {"currency": "Currency", "pratas": "Pratas", "share_pct": "Share %",
+                    "comment": "Comment", "lumwyn": "Lumwyn"}
 
 
 def _members(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,6 +161,11 @@ def grid_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grids.grid_wide(_members(spark, tables_dir))
 
 
+def grid_wide_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The grids of one question, each of its headers a column."""
+    return grids.grid_columns(_members(spark, tables_dir), HOLDINGS_QUESTION, HOLDINGS_HEADERS)
+
+
 def grid_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grids.grid_rejects(_members(spark, tables_dir))
 

@@ -110,6 +110,18 @@ def test_grid_alignment_short_long_scalar_and_null_headers(spark):
     assert {r["column_name"] for r in pruned.collect()} == {"A"}
 
 
+def test_grid_columns_of_one_question(spark):
+    table = ('{"columns": ["A %", null, "A %", "B"], "rows": ["r", "s"], '
+             '"r": [null, "x", "2", "3", "4"], "s": 5}')
+    m = _grid_members(spark, table)
+    got = grids.grid_columns(m, 7, {"none": "a %", "b": "B", "share": "A %"})
+    assert {r["row_label"]: (r["none"], r["b"], r["share"]) for r in got.collect()} == {
+        "r": (None, "3", None), "s": (None, "5", "5")}
+    assert grids.grid_columns(m, 8, {"b": "B"}).isEmpty()
+    assert grids.grid_columns(_grid_members(spark, '{"columns": [null], "r": [1]}'), 7,
+                              {"b": "B"}).isEmpty()
+
+
 @pytest.mark.parametrize("table,reason", [("null", "no_table"), ('"text"', "not_object"),
                                           ('{"r1": [1]}', "no_columns"),
                                           ('{"columns": "A"}', "no_columns")])
