@@ -32,11 +32,16 @@ class Tagger:
         return [self.inputs, self.states, self.outputs, self.bias, self.moves]
 
 
-def _step(inputs, states, x, h, c):
+def _by_class(inputs: np.ndarray) -> np.ndarray:
+    """Input weights with a row for each class, which are much faster to look up."""
+    return np.ascontiguousarray(inputs.T)
+
+
+def _step(by_class, states, x, h, c):
     """One LSTM step: activated gates (input, forget, output, new), cell, its tanh, state."""
     n = HIDDEN
-    gates = np.take(inputs, x, axis=1)
-    gates += states @ h
+    gates = states @ h
+    gates += np.take(by_class, x, axis=0).T
     np.tanh(gates, out=gates)
     gates[:3 * n] *= 0.5
     gates[:3 * n] += 0.5
@@ -49,20 +54,16 @@ def _step(inputs, states, x, h, c):
 def emissions(tagger: Tagger, x: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Label scores (step, label, sequence). Sequences are columns, longest first."""
     steps, count = x.shape
-    out = np.zeros((steps, len(tagger.bias), count), np.float32)
+    out = np.zeros((steps, len(tagger.bias), count), np.float32) + tagger.bias
     active = np.searchsorted(-lengths, -np.arange(steps), "left")  # still running at a step
     for way in (0, 1):
-        h = c = np.zeros((HIDDEN, count), np.float32)
-        for t in range(steps):
-            n = int(active[t])
-            at = np.full(n, t) if way == 0 else lengths[:n] - 1 - t
-            own = x[t, :n] if way == 0 else x[at, np.arange(n)]
-            _, c, _, h = _step(tagger.inputs[way], tagger.states[way], own, h[:, :n], c[:, :n])
-            scores = tagger.outputs[way] @ h
-            if way == 0:
-                out[t, :, :n] = scores + tagger.bias
-            else:
-                out[at, :, np.arange(n)] += scores.T
+        by_class = _by_class(tagger.inputs[way])
+        h, c = np.zeros((2, HIDDEN, count), np.float32)
+        for t in range(steps)[::1 if way == 0 else -1]:
+            own = slice(int(active[t]))  # backwards, shorter sequences join at their ends
+            _, c[:, own], _, h[:, own] = _step(by_class, tagger.states[way], x[t, own],
+                                               h[:, own], c[:, own])
+            out[t, :, own] += tagger.outputs[way] @ h[:, own]
     return out
 
 
@@ -126,9 +127,10 @@ def _gradients(tagger: Tagger, x: np.ndarray, y: np.ndarray) -> list[np.ndarray]
     scores = np.zeros((steps, len(tagger.bias), count), np.float32) + tagger.bias
     kept: list[list] = [[], []]
     for way in (0, 1):
+        by_class = _by_class(tagger.inputs[way])
         h, c = zero, zero
         for t in range(steps)[::1 if way == 0 else -1]:
-            gates, new, bent, state = _step(tagger.inputs[way], tagger.states[way], x[t], h, c)
+            gates, new, bent, state = _step(by_class, tagger.states[way], x[t], h, c)
             kept[way].append((t, gates, c, bent, h, state))
             h, c = state, new
             scores[t] += tagger.outputs[way] @ h
