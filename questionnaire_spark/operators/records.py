@@ -9,7 +9,7 @@ Everything here is a per-row projection or ``posexplode``: no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from questionnaire_spark import functions as qf
@@ -23,6 +23,25 @@ KEY_RECORD_JSON = {
 }
 
 
+def _with_mixed_lists(parsed: Column, whole: Column) -> Column:
+    """Parsed response records whose answer lists hold more than objects, made whole.
+
+    One answer that is not an object costs its record the typed list. Only files
+    with such a record are read again, with each answer as text; an answer that is
+    no object stays in its place as a null.
+    """
+    texts = F.from_json(whole, "struct<v:array<struct<response:array<string>>>>")["v"]
+    answer = schemas.ANSWER_JSON.simpleString()
+
+    def mend(record, text):
+        answers = F.transform(text["response"], lambda a: F.from_json(a, answer))
+        return F.when(record.isNotNull(), record.withField(
+            "response", F.coalesce(record["response"], answers)))
+
+    return F.when(F.exists(parsed, lambda r: r["response"].isNull()),
+                  F.zip_with(parsed, texts, mend)).otherwise(parsed)
+
+
 def parsed_members(members: DataFrame, kind: str, keys_only: bool = False) -> DataFrame:
     """Members of one kind with their content parsed once into typed records.
 
@@ -49,6 +68,8 @@ def parsed_members(members: DataFrame, kind: str, keys_only: bool = False) -> Da
     whole = F.concat(F.lit('{"v":'), F.col("_text"), F.lit("}"))
     parsed = decoded.select("*", F.from_json(
         whole, f"struct<v:{record}>", {"allowSingleQuotes": "false"})["v"].alias("_parsed"))
+    if kind == "responses" and not keys_only:
+        parsed = parsed.withColumn("_parsed", _with_mixed_lists(F.col("_parsed"), whole))
     valid = (qf.json_array_framed(F.col("_text")) & F.col("_parsed").isNotNull()
              & F.forall("_parsed", lambda r: r.isNotNull()))
     return parsed.select(

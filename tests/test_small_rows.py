@@ -110,6 +110,29 @@ def test_grid_alignment_short_long_scalar_and_null_headers(spark):
     assert {r["column_name"] for r in pruned.collect()} == {"A"}
 
 
+def test_grid_text_that_looks_like_a_list_is_a_scalar(spark):
+    table = '{"columns": ["A", "B"], "r1": "[1, 2]", "r2": [3, 4], "r3": ["[5]", null]}'
+    cells = grids.grid_cells(_grid_members(spark, table)).orderBy("row_pos", "column_pos")
+    assert [(r["row_label"], r["cell"]) for r in cells.collect()] == [
+        ("r1", "[1, 2]"), ("r1", "[1, 2]"), ("r2", "3"), ("r2", "4"), ("r3", "[5]"), ("r3", None)]
+    no_list = _grid_members(spark, '{"columns": "[1]", "r1": [1]}')
+    assert grids.grid_cells(no_list).isEmpty()
+    assert [r["reason"] for r in grids.grid_rejects(no_list).collect()] == ["no_columns"]
+
+
+def test_answers_beside_other_values_are_kept(spark):
+    m = members_of(spark, [(1, "5_A/responses/responses.json", 0, [
+        {"project_id": 5, "response": [5, {"question_id": 9, "value": 42.0}, [1], None, "x"]},
+        {"project_id": 5, "response": [{"question_id": 10, "value": "v"}]},
+        {"project_id": 5}, {"project_id": 5, "response": {"question_id": 11}}])])
+    rows = answers.flatten_answers(m).orderBy("record_pos", "answer_pos").collect()
+    assert [(r["record_pos"], r["answer_pos"], r["question_id"], r["value"]) for r in rows] == [
+        (0, 0, None, None), (0, 1, 9, "42.0"), (0, 2, None, None), (0, 3, None, None),
+        (0, 4, None, None), (1, 0, 10, "v")]
+    assert [r["n_answers"] for r in records.response_records(m).orderBy("record_pos").collect()
+            ] == [5, 1, 0, 0]
+
+
 def test_grid_columns_of_one_question(spark):
     table = ('{"columns": ["A %", null, "A %", "B"], "rows": ["r", "s"], '
              '"r": [null, "x", "2", "3", "4"], "s": 5}')
