@@ -88,6 +88,11 @@ def response_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.response_records(_members(spark, tables_dir))
 
 
+def nested_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per project and response file, its records gathered in order."""
+    return ans.nest_responses(rec.response_record_rows(_members(spark, tables_dir)))
+
+
 def bad_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.bad_keys(_members(spark, tables_dir))
 
