@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questionnaire_spark.llm import (byte_bpe, exact_dedup, fingerprints, ngram_join, packing,
-                                     personal_data, suffix_dedup, token_counts, toxicity, warc)
+                                     personal_data, suffix_dedup, token_alignment, token_counts,
+                                     toxicity, url_rules, warc)
 from questionnaire_spark.llm.tables import documents
 from questionnaire_spark.session import new_run_dir
 
@@ -18,6 +19,10 @@ CAPTURE_DATE = "2025-01-01T00:00:00Z"
 #: Longest documents, in tokens, that fit the context of the models trained on them.
 TOKEN_LIMIT = 1024
 
+#: Which addresses may be used: a verdict, a host with its subdomains, and how the path begins.
+URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"),
+             ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/")]
+
 
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -102,3 +107,16 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
 def without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """What remains of each document without the long passages that occur more than once."""
     return suffix_dedup.remove_repeats(documents(spark, tables))
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, and how usual those matches are."""
+    return token_alignment.align_tokens(documents(spark, tables),
+                                        tokenizer_file("byte_bpe_50k.json"),
+                                        tokenizer_file("piece_bpe_32k.model"))
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page's address may be used, and the rule that says so."""
+    return url_rules.judge_urls(spark.read.parquet(f"{tables}/pages.parquet"),
+                                url_rules.write_rules(spark, URL_RULES))
