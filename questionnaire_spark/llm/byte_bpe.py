@@ -60,22 +60,26 @@ def tokenizer_json(ranks: dict[bytes, int]) -> str:
 
 
 @cache
-def _loaded(text: str):
-    """The tokenizer's encoding and its byte table: all tokens' bytes end to end, starts and lengths."""
+def _encoding(text: str):
+    """The encoding of a tokenizer given as JSON."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     from tokenizers import Tokenizer
 
+    tokenizer = Tokenizer.from_str(text)
+    return remembered(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(
+        texts, add_special_tokens=False)])
+
+
+@cache
+def _byte_table(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens' bytes end to end, and where each token starts and how long it is."""
     back = {c: b for b, c in byte_characters().items()}
     vocabulary = json.loads(text)["model"]["vocab"]
     table = [b""] * (max(vocabulary.values()) + 1)
     for token, i in vocabulary.items():
         table[i] = bytes(map(back.__getitem__, token))
     lengths = np.array([len(t) for t in table], np.int64)
-    tokenizer = Tokenizer.from_str(text)
-    encode = remembered(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(
-        texts, add_special_tokens=False)])
-    return (encode, np.frombuffer(b"".join(table), np.uint8),
-            np.cumsum(lengths) - lengths, lengths)
+    return np.frombuffer(b"".join(table), np.uint8), np.cumsum(lengths) - lengths, lengths
 
 
 def token_offsets(ids: np.ndarray, table: np.ndarray, starts: np.ndarray,
@@ -91,7 +95,7 @@ def token_offsets(ids: np.ndarray, table: np.ndarray, starts: np.ndarray,
 
 def _encoder(text: str):
     def encode(batches):
-        ids_of, table, starts, lengths = _loaded(text)
+        ids_of, (table, starts, lengths) = _encoding(text), _byte_table(text)
         for batch in batches:
             row = 0
             for ids, counts in encode_texts(batch.column("text"), ids_of):
@@ -109,7 +113,7 @@ def _encoder(text: str):
 
 def _decoder(text: str):
     def decode(batches):
-        _, table, starts, lengths = _loaded(text)
+        table, starts, lengths = _byte_table(text)
         for batch in batches:
             column = batch.column("ids")
             ids = column.flatten().to_numpy()

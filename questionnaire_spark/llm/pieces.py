@@ -15,6 +15,7 @@ from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import chain
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -28,26 +29,36 @@ TOUCHING = rf"[{WHITE}][{WHITE}]|\x{{00}}"
 MARK = r"([0-9A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{24F}])([!-&(-/:-@\[-`{}~])"
 
 #: Bytes of text encoded at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Pieces handed to the tokenizer at a time; what it returns is far larger than their ids.
 ENCODED_PIECES = 5000
 
 Encode = Callable[[list[str]], list[list[int]]]
 
 
-def remembered(encode: Encode, pieces: int = 1_000_000, longest: int = 40) -> Encode:
-    """``encode`` with a memory of short pieces, emptied when it holds too many."""
+#: Memory that a worker may spend on pieces it has encoded before, and what each takes
+#: beside its text and ids.
+REMEMBERED_BYTES = 48 << 20
+ENTRY_BYTES = 110
+
+
+def remembered(encode: Encode, limit: int = REMEMBERED_BYTES, longest: int = 40) -> Encode:
+    """``encode`` with a memory of short pieces, emptied when it takes more than ``limit`` bytes."""
     known: dict[str, array] = {}
+    held = 0
 
     def look_up(texts):
+        nonlocal held
         found = list(map(known.get, texts))
         new = [k for k, ids in enumerate(found) if ids is None]
         for k, ids in zip(new, encode([texts[k] for k in new])):
             found[k] = array("I", ids)
             if len(texts[k]) <= longest:
                 known[texts[k]] = found[k]
-        if len(known) > pieces:
+                held += getsizeof(texts[k]) + getsizeof(found[k]) + ENTRY_BYTES
+        if held > limit:
             known.clear()
+            held = 0
         return found
     return look_up
 
