@@ -72,6 +72,25 @@ def plain_decimal(c: Column) -> Column:
     return F.when(t.rlike(_PLAIN_DECIMAL), t.try_cast("decimal(38,10)"))
 
 
+def day_first_date(c: Column) -> Column:
+    """Trimmed text as a date when it is a real YYYY-MM-DD or DD/MM/YYYY."""
+    t = python_trim(c)
+    return F.coalesce(date_exact(t), F.when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
+                                            F.try_to_date(t, "dd/MM/yyyy")))
+
+
+def whole_number(c: Column) -> Column:
+    """Text as bigint when it is an integer, or one followed by a point and only zeros."""
+    return strict_integer(F.regexp_replace(python_trim(c), r"^([+-]?[0-9]+)\.0+$", "$1"))
+
+
+def grouped_decimal(c: Column) -> Column:
+    """:func:`plain_decimal` that also takes commas grouping the whole part in threes."""
+    t = python_trim(c)
+    grouped = t.rlike(r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?$")
+    return plain_decimal(F.when(grouped, F.replace(t, F.lit(","), F.lit(""))).otherwise(t))
+
+
 def utf8_text(content: Column) -> Column:
     """Binary content decoded as UTF-8, byte for byte; null when not valid UTF-8."""
     text = content.cast("string")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -116,14 +118,21 @@ def _bookend(value, i: int):
                   F.try_variant_get(v, f"$[{i}]", "decimal(38,10)"))
 
 
-def _percentage(value):
-    # one trailing '%' removed, no rescaling
+def percentage(value: Column) -> Column:
+    """The number before one trailing '%', not rescaled."""
     return qf.plain_decimal(F.regexp_replace(qf.python_trim(value), "%$", ""))
 
 
-def typed_columns(answers: DataFrame) -> DataFrame:
+#: For a response type, the typed column it fills and how its value is read.
+Rules = dict[str, tuple[str, Callable[[Column], Column]]]
+
+
+def typed_columns(answers: DataFrame, rules: Rules | None = None) -> DataFrame:
     """Add typed value columns by declared response type (exact tags).
 
+    ``rules`` of the caller replace the reading of the types they name and leave
+    all others as they are. Otherwise:
+
     Text types copy the value; dates must be exactly a real YYYY-MM-DD;
     integers an optional sign and digits; numbers a plain decimal (a single
     trailing '%' removed for percentages, no rescaling); booleans yes/true or
@@ -134,26 +143,44 @@ def typed_columns(answers: DataFrame) -> DataFrame:
     trimmed_lower = F.lower(qf.python_trim(value))
     boolean = (F.when(trimmed_lower.isin("yes", "true"), F.lit(True))
                .when(trimmed_lower.isin("no", "false"), F.lit(False)))
-    return answers.select(
-        "*",
-        F.when(rt.isin(*schemas.TEXT_TYPES), value).alias("value_text"),
-        F.when(rt == "type_date", qf.date_exact(value)).alias("value_date"),
-        F.when(rt == "type_integer", qf.strict_integer(value)).alias("value_integer"),
-        F.when(rt == "type_numeric", qf.plain_decimal(value))
-        .when(rt == "type_percentage", _percentage(value)).alias("value_number"),
-        F.when(rt.isin(*schemas.BOOLEAN_TYPES), boolean).alias("value_bool"),
-        F.when(rt.isin(*schemas.LIST_TYPES), json_string_array(value)).alias("value_list"),
-        F.when(rt == "type_bookends", _bookend(value, 0)).alias("value_min"),
-        F.when(rt == "type_bookends", _bookend(value, 1)).alias("value_max"),
-    )
-
-
-TYPED_COLUMNS = ("value_text", "value_date", "value_integer", "value_number", "value_bool",
-                 "value_list", "value_min", "value_max")
-
-
-def typed_answers(members: DataFrame) -> DataFrame:
-    return typed_columns(all_answers(members)).select(
+    standard = {
+        "value_text": F.when(rt.isin(*schemas.TEXT_TYPES), value),
+        "value_date": F.when(rt == "type_date", qf.date_exact(value)),
+        "value_integer": F.when(rt == "type_integer", qf.strict_integer(value)),
+        "value_number": F.when(rt == "type_numeric", qf.plain_decimal(value))
+        .when(rt == "type_percentage", percentage(value)),
+        "value_bool": F.when(rt.isin(*schemas.BOOLEAN_TYPES), boolean),
+        "value_list": F.when(rt.isin(*schemas.LIST_TYPES), json_string_array(value)),
+        "value_min": F.when(rt == "type_bookends", _bookend(value, 0)),
+        "value_max": F.when(rt == "type_bookends", _bookend(value, 1)),
+    }
+    rules = rules or {}
+    unknown = {column for column, _ in rules.values()} - set(standard)
+    if unknown:
+        raise ValueError(f"no typed columns: {sorted(unknown)}")
+
+    def column(name):
+        if not rules:
+            return standard[name].alias(name)
+        # a type with a rule fills no column but the rule's
+        typed = F.when(F.coalesce(~rt.isin(*rules), F.lit(True)), standard[name])
+        for tag, (target, read) in rules.items():
+            if target == name:
+                typed = typed.when(rt == tag, read(value).cast(TYPED_COLUMNS[name]))
+        return typed.alias(name)
+
+    return answers.select("*", *map(column, standard))
+
+
+TYPED_COLUMNS = {"value_text": "string", "value_date": "date", "value_integer": "bigint",
+                 "value_number": "decimal(38,10)", "value_bool": "boolean",
+                 "value_list": "array<string>", "value_min": "decimal(38,10)",
+                 "value_max": "decimal(38,10)"}
+
+
+def typed_answers(members: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """Every answer with its typed columns; ``rules`` as for :func:`typed_columns`."""
+    return typed_columns(all_answers(members), rules).select(
         *ANSWER_KEY, "project_id", "question_id", "response_type", "value", *TYPED_COLUMNS)
 
 

@@ -17,8 +17,7 @@ from questionnaire_spark.operators.answers import (
     ANSWER_KEY, all_answers, answer_rows, json_string_array,
 )
 from questionnaire_spark.operators.records import (
-    bad_keys, chosen_project_records, malformed_members, parsed_members, response_keys,
-    response_record_rows,
+    chosen_project_records, parsed_members, raw_json, response_keys, response_record_rows,
 )
 from questionnaire_spark.operators.projects import filter_status, filter_template
 from questionnaire_spark.operators.snapshots import merge_snapshots
@@ -181,15 +180,30 @@ def load_rejects(members: DataFrame) -> DataFrame:
 
     One row per malformed project-list or response member (reason
     'malformed', record_pos null) and per bad key of a parsed record
-    (reason 'bad_<field>', with the field's raw JSON text).
+    (reason 'bad_<field>', with the field's raw JSON text). Each member is parsed
+    once, and only those with a bad key are taken apart into the text of their records.
     """
-    malformed = malformed_members(members).select(
-        "export_id", "member_pos", F.lit(None).cast("int").alias("record_pos"),
-        F.lit("malformed").alias("reason"), F.lit(None).cast("string").alias("raw"))
-    keys = bad_keys(members).select(
-        "export_id", "member_pos", "record_pos", F.concat(F.lit("bad_"), "field").alias("reason"),
-        "raw")
-    return malformed.unionByName(keys)
+    def rejects(kind: str, fields: list[str]) -> DataFrame:
+        def bad(record):
+            return F.filter(F.array(*[F.when(qf.strict_integer(record[f]).isNull(), F.lit(f))
+                                      for f in fields]), lambda f: f.isNotNull())
+
+        found = parsed_members(members, kind, keys_only=True).select(
+            "export_id", "member_pos", "elements", F.col("records").isNull().alias("malformed"),
+            F.transform("records", bad).alias("bad"))
+        texts = F.when(F.exists("bad", lambda b: F.size(b) > 0), F.col("elements"))
+        records = F.when(F.col("malformed"), F.array(F.struct(
+            F.lit(None).cast("int").alias("pos"), F.lit("malformed").alias("reason"),
+            F.lit(None).cast("string").alias("raw")))).otherwise(F.flatten(F.transform(
+                F.arrays_zip("bad", texts.alias("texts")), lambda r, k: F.transform(
+                    r["bad"], lambda f: F.struct(
+                        k.alias("pos"), F.concat(F.lit("bad_"), f).alias("reason"),
+                        raw_json(r["texts"], f).alias("raw"))))))
+        return (found.select("export_id", "member_pos", F.explode(records).alias("r"))
+                .select("export_id", "member_pos", F.col("r.pos").alias("record_pos"),
+                        "r.reason", "r.raw"))
+
+    return rejects("projects", ["id", "entity_id"]).unionByName(rejects("responses", ["project_id"]))
 
 
 def selected_projects(members: DataFrame, template: str, status: str = "Completed"

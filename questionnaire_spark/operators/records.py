@@ -30,7 +30,7 @@ def _with_mixed_lists(parsed: Column, whole: Column) -> Column:
     with such a record are read again, with each answer as text; an answer that is
     no object stays in its place as a null.
     """
-    texts = F.from_json(whole, "struct<v:array<struct<response:array<string>>>>")["v"]
+    texts = _sole(whole, "struct<response:array<string>>")
     answer = schemas.ANSWER_JSON.simpleString()
 
     def mend(record, text):
@@ -42,6 +42,37 @@ def _with_mixed_lists(parsed: Column, whole: Column) -> Column:
                   F.zip_with(parsed, texts, mend)).otherwise(parsed)
 
 
+def _sole(whole: Column, record: str) -> Column:
+    """The only value of a list of values, read as an array of records; null if it is not one."""
+    values = F.from_json(whole, f"struct<v:array<array<{record}>>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})["v"]
+    return F.when(F.size(values) == 1, values[0])
+
+
+def _with_quoted_tables(parsed: Column, whole: Column) -> Column:
+    """Response records in which a table given as a JSON string keeps its quotes.
+
+    Read as text, a string that holds an object looks like that object. Only files
+    with such a string are read again, with the type of each table.
+    """
+    typed = _sole(whole, "struct<response:array<struct<table_data:variant>>>")
+
+    def mend_answer(answer, other):
+        table = other["table_data"]
+        return F.when(answer.isNotNull(), answer.withField("table_data", F.when(
+            F.schema_of_variant(table) == "STRING", F.to_json(table))
+            .otherwise(answer["table_data"])))
+
+    def mend(record, other):
+        return F.when(record.isNotNull(), record.withField("response", F.when(
+            other["response"].isNotNull(),
+            F.zip_with(record["response"], other["response"], mend_answer))
+            .otherwise(record["response"])))
+
+    return F.when(whole.rlike(r'"table_data"\s*:\s*"'),
+                  F.zip_with(parsed, typed, mend)).otherwise(parsed)
+
+
 def parsed_members(members: DataFrame, kind: str, keys_only: bool = False) -> DataFrame:
     """Members of one kind with their content parsed once into typed records.
 
@@ -63,13 +94,13 @@ def parsed_members(members: DataFrame, kind: str, keys_only: bool = False) -> Da
         "export_id", "archive", "member", "member_pos",
         F.octet_length("content").cast("bigint").alias("n_bytes"),
         qf.utf8_text(F.col("content")).alias("_text"))
-    record = f"array<{schema if isinstance(schema, str) else schema.simpleString()}>"
-    # as the value of an object, since a reader of a bare array stops at its end
-    whole = F.concat(F.lit('{"v":'), F.col("_text"), F.lit("}"))
-    parsed = decoded.select("*", F.from_json(
-        whole, f"struct<v:{record}>", {"allowSingleQuotes": "false"})["v"].alias("_parsed"))
+    record = schema if isinstance(schema, str) else schema.simpleString()
+    # as the only value of a list, since a reader of a bare array stops at its end
+    whole = F.concat(F.lit('{"v":['), F.col("_text"), F.lit("]}"))
+    parsed = decoded.select("*", _sole(whole, record).alias("_parsed"))
     if kind == "responses" and not keys_only:
         parsed = parsed.withColumn("_parsed", _with_mixed_lists(F.col("_parsed"), whole))
+        parsed = parsed.withColumn("_parsed", _with_quoted_tables(F.col("_parsed"), whole))
     valid = (qf.json_array_framed(F.col("_text")) & F.col("_parsed").isNotNull()
              & F.forall("_parsed", lambda r: r.isNotNull()))
     return parsed.select(
@@ -198,10 +229,10 @@ def response_records(members: DataFrame) -> DataFrame:
         F.coalesce(F.size("response"), F.lit(0)).cast("int").alias("n_answers"))
 
 
-def _raw_json(element: str, field: str):
-    # JSON text of one field of a record, 'null' for a JSON null, null when absent
-    value = F.try_variant_get(F.try_parse_json(F.col(element)), f"$.{field}", "variant")
-    return F.to_json(value)
+def raw_json(element: Column, field: Column) -> Column:
+    """JSON text of one field of a record, 'null' for a JSON null, null when absent."""
+    fields = F.from_json(element, "map<string,variant>")
+    return F.to_json(F.try_element_at(fields, field))
 
 
 def bad_keys(members: DataFrame) -> DataFrame:
@@ -216,7 +247,7 @@ def bad_keys(members: DataFrame) -> DataFrame:
         # one pass per source: an array of the failing fields, exploded
         flagged = F.array(*[
             F.when(F.col(f).isNull(),
-                   F.struct(F.lit(f).alias("field"), _raw_json("element", f).alias("raw")))
+                   F.struct(F.lit(f).alias("field"), raw_json(F.col("element"), F.lit(f)).alias("raw")))
             for f in fields])
         return (df.where(F.exists(flagged, lambda x: x.isNotNull()))
                 .select(*cols, F.explode(F.filter(flagged, lambda x: x.isNotNull())).alias("b"))

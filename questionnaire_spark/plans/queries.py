@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questionnaire_spark.operators import answers as ans
+from questionnaire_spark import functions as qf
 from questionnaire_spark.operators import exports as exp
-from questionnaire_spark.operators import grids
+from questionnaire_spark.operators import funds, grids
 from questionnaire_spark.operators import profiles
 from questionnaire_spark.operators import projects as proj
 from questionnaire_spark.operators import records as rec
 from questionnaire_spark.operators import snapshots as snap
-from questionnaire_spark.plans import sync
+from questionnaire_spark.plans import load, sync
 from questionnaire_spark.session import new_run_dir
 from questionnaire_spark.sinks import column_json, files
 from questionnaire_spark.sources import listings, members as mem, tables
@@ -41,6 +42,14 @@ HOLDINGS_QUESTION = 41310
 HOLDINGS_HEADERS = {"currency": "Currency", "pratas": "Pratas", "share_pct": "Share %",
                     "comment": "Comment", "lumwyn": "Lumwyn"}
 
+#: How managers write values that the standard typing leaves out; percentages as fractions.
+MANAGER_RULES = {
+    "type_date": ("value_date", qf.day_first_date),
+    "type_integer": ("value_integer", qf.whole_number),
+    "type_numeric": ("value_number", qf.grouped_decimal),
+    "type_percentage": ("value_number", lambda value: F.round(ans.percentage(value) / 100, 10)),
+}
+
 
 def _members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.export_members(spark, tables_dir)
@@ -115,6 +124,11 @@ def typed_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ans.typed_answers(_members(spark, tables_dir))
 
 
+def typed_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every answer typed, with the managers' usual ways to write dates and numbers read too."""
+    return ans.typed_answers(_members(spark, tables_dir), MANAGER_RULES)
+
+
 def typed_answer_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ans.typed_answer_rejects(_members(spark, tables_dir))
 
@@ -383,3 +397,33 @@ def mirror_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unpack_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "unpack")
     return files.unpack_archives(_members(spark, tables_dir), root)
+
+
+def store_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row that syncing the archives one by one writes, with the row it replaced."""
+    return sync.replay_store(spark, _members(spark, tables_dir),
+                             tables.store_entities(spark, tables_dir),
+                             new_run_dir(spark, "store-history"))
+
+
+# -------------------------------------------------------------------- funds
+
+def track_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return funds.track_record(_members(spark, tables_dir))
+
+
+def year_on_year_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return funds.year_on_year_answers(_members(spark, tables_dir))
+
+
+def fund_data_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The answer table of the fund data, after it and the tables it refers to are written."""
+    return load.load_fund_data(spark, _members(spark, tables_dir),
+                               tables.products(spark, tables_dir),
+                               new_run_dir(spark, "fund-data")).answers
+
+
+def peer_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    products = tables.products(spark, tables_dir)
+    current = funds.current_answers(_members(spark, tables_dir), products)
+    return funds.peer_ranks(funds.peer_numbers(current, products))

@@ -19,11 +19,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from questionnaire_spark import functions as qf
+from questionnaire_spark import schemas
 from questionnaire_spark.operators import snapshots as snap_ops
+from questionnaire_spark.operators import store_history as history_ops
 from questionnaire_spark.operators.exports import load_rejects
 from questionnaire_spark.sinks.files import mirror_members
+from questionnaire_spark.session import new_run_dir
 from questionnaire_spark.sinks.versions import VersionedTable
+from questionnaire_spark.sources import json_documents
 
 STORE_SCHEMA = ("PartitionKey string, RowKey string, Timestamp timestamp, id bigint, "
                 "entity_id bigint, entity_name string, template_name string, status string, "
@@ -101,12 +107,59 @@ def upsert_changes(state: SyncState, snapshot: DataFrame, base_store: DataFrame,
     return version, n, state.store.read(version, schema=STORE_SCHEMA)
 
 
+def snapshot_document(spark: SparkSession, path: str) -> DataFrame | None:
+    """The snapshot that an earlier system left as one JSON document; None if there is none.
+
+    The document is column-oriented (``{column: {row label: value}}``) or an array of
+    records, such as a raw project list. Many tasks share its bytes. Keys and dates are
+    read by the rules for project records, other columns are dropped, and of records with
+    the same id the last counts. A document that is cut off or malformed, or a row without
+    integer keys, raises: taken for a first run, it would lose the history.
+    """
+    document = json_documents.find_document(spark, path)
+    if document is None:
+        return None
+    opening, parts = json_documents.document_parts(spark, document)
+    folder = new_run_dir(spark, "document-parts")
+    parts.write.parquet(folder)
+    parts = spark.read.schema(parts.schema).parquet(folder)
+    if opening == "[":
+        rows = json_documents.array_elements(parts, schemas.PROJECT_RECORD_JSON).select(
+            "at", "record.*")
+    else:
+        rows = json_documents.column_rows(parts, list(schemas.PROJECT_COLUMNS))
+
+    def key(name):
+        return F.coalesce(qf.strict_integer(F.col(name)), F.raise_error(F.concat(
+            F.lit(f"{name} is not an integer: "), F.coalesce(name, F.lit("null")))).cast("bigint"))
+
+    typed = rows.withColumns({"id": key("id"), "entity_id": key("entity_id")} | {
+        name: qf.leading_date(F.col(name)) for name in ("created_at", "started_at", "completed_at")})
+    return snap_ops.last_per_id(typed, ["at"], list(schemas.PROJECT_COLUMNS))
+
+
+def sync_from_document(state: SyncState, path: str, members: DataFrame, base_store: DataFrame
+                       ) -> DataFrame:
+    """Start the sync from an earlier system's document and the archives that came after it.
+
+    Runs :func:`sync_export` with the document in place of the last snapshot version; only
+    a missing document counts as a first run. Returns the merged snapshot with ``source``:
+    'export' where a record of ``members`` won, else 'snapshot'.
+    """
+    previous = snapshot_document(state.spark, path)
+    result = sync_export(state, members, base_store, previous=previous)
+    snapshot = state.snapshots.read(result.snapshot_version, schema=SNAPSHOT_SCHEMA)
+    return snapshot.select(*schemas.SNAPSHOT_COLUMNS, F.when(
+        F.col("export_id").isNull(), "snapshot").otherwise("export").alias("source"))
+
+
 def sync_export(state: SyncState, members: DataFrame, base_store: DataFrame,
-                mirror: bool = True) -> SyncResult:
+                mirror: bool = True, previous: DataFrame | None = None) -> SyncResult:
     """Run one sync over ``members`` (every archive given) and return the resulting store.
 
     1. merge all archives' chosen project lists into the snapshot, the last
-       record per id winning (any earlier snapshot version loses to them);
+       record per id winning (``previous``, by default the current snapshot
+       version, loses to them);
     2. write the snapshot as a new complete version;
     3. upsert only rows that differ from the store, as a new store version,
        skipping the write when none differ;
@@ -115,7 +168,8 @@ def sync_export(state: SyncState, members: DataFrame, base_store: DataFrame,
     5. mirror every other member by name.
     Failed writes raise.
     """
-    previous = state.current_snapshot()
+    if previous is None:
+        previous = state.current_snapshot()
     merged = snap_ops.merge_snapshots(
         members, previous=previous, keep_export_id=True)
     snap_version = state.snapshots.append_version(merged)
@@ -149,3 +203,24 @@ def replay_archives(spark: SparkSession, members: DataFrame, root: str) -> DataF
     table.write(snap_ops.version_deltas(members), 0, partition_by=["export_id"])
     deltas = table.read(0, schema=DELTA_SCHEMA)
     return snap_ops.replay_stats(members, deltas)
+
+
+HISTORY_SCHEMA = ("PartitionKey string, RowKey string, inserted boolean, "
+                  + ", ".join(f"{prefix}{name} {kind}" for prefix in ("", "old_") for name, kind in (
+                      ("id", "bigint"), ("entity_id", "bigint"), ("entity_name", "string"),
+                      ("template_name", "string"), ("status", "string"), ("created_at", "date"),
+                      ("started_at", "date"), ("completed_at", "date")))
+                  + ", old_review_flag string, version bigint")
+
+
+def replay_store(spark: SparkSession, members: DataFrame, base_store: DataFrame, root: str
+                 ) -> DataFrame:
+    """Sync the archives one by one into the store and keep every write under ``root``.
+
+    The history is partitioned by version, so the store as of any version
+    (:func:`store_history.store_as_of`, :func:`store_history.store_before`) reads only
+    the versions it needs. All of them are written by one job.
+    """
+    table = VersionedTable(spark, f"{root}/history")
+    table.write(history_ops.store_writes(members, base_store), 0, partition_by=["version"])
+    return table.read(0, schema=HISTORY_SCHEMA).select(*history_ops.HISTORY_COLUMNS)

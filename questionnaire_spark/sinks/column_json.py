@@ -10,8 +10,8 @@ the lines in parallel and recovers every entry's column from its
 indentation. The only piece gathered in one place is a one-row-per-column table
 marking each column's first entry (the one without a leading comma).
 
-Documents written by other tools (a single line, no indentation) are read
-by :func:`read_column_json_document`, which parses one document per task.
+Documents written by other tools (a single line, no indentation) are read by
+:mod:`questionnaire_spark.sources.json_documents`.
 """
 
 from __future__ import annotations
@@ -92,21 +92,6 @@ def read_column_json(spark: SparkSession, path: str, schema: StructType | str) -
         for f in schema.fields])
 
 
-def read_column_json_document(spark: SparkSession, path: str, schema: StructType | str
-                              ) -> DataFrame:
-    """Read column-oriented JSON documents of any layout, one whole document per task."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    docs = spark.read.text(path, wholetext=True)
-    cols = docs.select(F.explode(F.from_json("value", "map<string,map<string,string>>"))
-                       .alias("column", "entries"))
-    cells = cols.select("column", F.explode("entries").alias("label", "value"))
-    rows = cells.groupBy("label").agg(
-        F.map_from_entries(F.collect_list(F.struct("column", "value"))).alias("m"))
-    return rows.select(*[F.col("m")[f.name].try_cast(f.dataType).alias(f.name)
-                         for f in schema.fields])
-
-
 def write_records_json(df: DataFrame, path: str) -> None:
     """Write ``df`` as JSON records, one object per line (nulls written as null)."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)

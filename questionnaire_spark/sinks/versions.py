@@ -21,14 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION_DIR = re.compile(r"^v=(\d+)$")
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, as the session's Hadoop configuration knows them."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -47,7 +48,7 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """Complete versions, ascending."""
-        p, fs = _fs(self.spark, self.root)
+        p, fs = hadoop_path(self.spark, self.root)
         if not fs.exists(p):
             return []
         found = []
