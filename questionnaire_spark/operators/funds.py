@@ -155,11 +155,12 @@ def peer_ranks(numbers: DataFrame) -> DataFrame:
     first = F.col("below") - F.col("n")  # places before this number, counted from the highest
 
     def holds(place):
-        return F.when((first < place) & (F.col("below") >= place), F.col("number").cast("double"))
+        return F.when((first < place) & (F.col("below") >= place), F.col("number"))
 
     low, high = ((F.col("n_funds") + k).cast("bigint") for k in (1, 2))
     medians = placed.groupBy(*PEERS).agg(
-        ((F.max(holds(F.floor(low / 2))) + F.max(holds(F.floor(high / 2)))) / 2).alias("median"))
+        ((F.max(holds(F.floor(low / 2))) + F.max(holds(F.floor(high / 2)))) / 2)
+        .cast("double").alias("median"))
     ranks = placed.select(*PEERS, "number", "n_funds", (first + 1).alias("rank"))
     out = numbers
     for other, keys in ((ranks, [*PEERS, "number"]), (medians, [*PEERS])):

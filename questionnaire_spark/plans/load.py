@@ -51,8 +51,9 @@ def load_fund_data(spark: SparkSession, members: DataFrame, products: DataFrame,
     project that answers it. answers: one row per fund, template and question.
     """
     stored = _tables(spark, root)
-    last = stored["answers"].current_version()
-    version = 0 if last is None else last + 1
+    # a run that failed midway may have left some of its tables
+    version = 1 + max((table.current_version() for table in stored.values()
+                       if table.versions()), default=-1)
     staged = VersionedTable(spark, f"{root}/staged")
     # every table comes from the same answers, which are parsed once
     staged.append_version(funds.current_answers(members, products))

@@ -235,3 +235,41 @@ def rejected(a, t) -> str | None:
     if target == "value_min":
         return target if t["value_min"] is None or t["value_max"] is None else None
     return target if t[target] is None else None
+
+
+PROJECT_FIELDS = ("id", "entity_id", "entity_name", "template_name", "status", "created_at",
+                  "started_at", "completed_at")
+
+
+def project_lists(rows):
+    """(export_id, records) of each archive's chosen list, oldest archive first; records as tuples."""
+    last = {}
+    for m in sorted(rows, key=lambda m: (m["export_id"], m["member_pos"])):
+        if m["member"].endswith("projects.json"):
+            last[m["export_id"]] = m
+    for export_id, m in sorted(last.items()):
+        read = {"id": key, "entity_id": key} | dict.fromkeys(PROJECT_FIELDS[5:], leading_date)
+        records = [tuple(read.get(f, as_text)(r.get(f)) for f in PROJECT_FIELDS)
+                   for r in parse_member(m) or []]
+        yield export_id, [r for r in records if r[0] is not None and r[1] is not None]
+
+
+def snapshot(rows) -> dict[int, tuple]:
+    return {r[0]: r for _, records in project_lists(rows) for r in records}
+
+
+def latest_answers(rows):
+    """Answers from each project's newest response file."""
+    newest = {}
+    for m, doc in response_files(rows):
+        for record in doc or []:
+            project = key(record.get("project_id"))
+            if project is not None:
+                newest[project] = max(newest.get(project, (-1, -1)), (m["export_id"], m["member_pos"]))
+    return [a for a in answers(rows) if newest[a["project_id"]] == (a["export_id"], a["member_pos"])]
+
+
+def completed(rows) -> dict[int, tuple]:
+    """Completed projects: their age, which orders them, and their snapshot row."""
+    return {i: ((r[7] or dt.date.min, i), r) for i, r in snapshot(rows).items()
+            if r[4] is not None and r[4].strip().lower() == "completed"}

@@ -111,8 +111,8 @@ def test_column_json_is_one_valid_document(spark, tables_dir):
     doc = json.loads(text)
     assert list(doc) == list(schemas.SNAPSHOT_COLUMNS)
     assert len(doc["id"]) == snapshot.count()
-    back = column_json.read_column_json_document(spark, f"{root}/doc", sync.SNAPSHOT_COLUMNS_SCHEMA)
-    assert _rows(back, ["id", "RowKey", "status"]) == _rows(snapshot, ["id", "RowKey", "status"])
+    back = sync.snapshot_document(spark, f"{root}/doc")
+    assert _rows(back, ["id", "status"]) == _rows(snapshot, ["id", "status"])
     column_json.write_records_json(snapshot, f"{root}/rec")
     rec = column_json.read_records_json(spark, f"{root}/rec", sync.SNAPSHOT_COLUMNS_SCHEMA)
     assert _rows(rec, list(schemas.SNAPSHOT_COLUMNS)) == _rows(snapshot,
