@@ -73,6 +73,26 @@ def _with_quoted_tables(parsed: Column, whole: Column) -> Column:
                   F.zip_with(parsed, typed, mend)).otherwise(parsed)
 
 
+def with_records(texts: DataFrame, kind: str, keys_only: bool = False) -> DataFrame:
+    """Adds ``_parsed``, the records of the JSON array in ``_text``, typed by the kind's schema.
+
+    Null where the text is not a single JSON array; an element that is no object gives a
+    null record. Each step is a projection of its own, so the text is parsed once.
+    """
+    if keys_only:
+        record = KEY_RECORD_JSON[kind]
+    else:
+        record = (schemas.PROJECT_RECORD_JSON if kind == "projects"
+                  else schemas.RESPONSE_RECORD_JSON).simpleString()
+    # as the only value of a list, since a reader of a bare array stops at its end
+    whole = F.concat(F.lit('{"v":['), F.col("_text"), F.lit("]}"))
+    parsed = texts.select("*", _sole(whole, record).alias("_parsed"))
+    if kind == "responses" and not keys_only:
+        parsed = parsed.withColumn("_parsed", _with_mixed_lists(F.col("_parsed"), whole))
+        parsed = parsed.withColumn("_parsed", _with_quoted_tables(F.col("_parsed"), whole))
+    return parsed
+
+
 def parsed_members(members: DataFrame, kind: str, keys_only: bool = False) -> DataFrame:
     """Members of one kind with their content parsed once into typed records.
 
@@ -83,24 +103,12 @@ def parsed_members(members: DataFrame, kind: str, keys_only: bool = False) -> Da
     holds each element's own JSON text; it is only computed by callers that
     select it (quarantine of bad keys, exact-repeat detection).
     """
-    if keys_only:
-        schema = KEY_RECORD_JSON[kind]
-    else:
-        schema = (schemas.PROJECT_RECORD_JSON if kind == "projects"
-                  else schemas.RESPONSE_RECORD_JSON)
     routed = members.where(qf.member_kind(F.col("member")) == kind)
-    # one projection per step, so the text is decoded and parsed once per member
     decoded = routed.select(
         "export_id", "archive", "member", "member_pos",
         F.octet_length("content").cast("bigint").alias("n_bytes"),
         qf.utf8_text(F.col("content")).alias("_text"))
-    record = schema if isinstance(schema, str) else schema.simpleString()
-    # as the only value of a list, since a reader of a bare array stops at its end
-    whole = F.concat(F.lit('{"v":['), F.col("_text"), F.lit("]}"))
-    parsed = decoded.select("*", _sole(whole, record).alias("_parsed"))
-    if kind == "responses" and not keys_only:
-        parsed = parsed.withColumn("_parsed", _with_mixed_lists(F.col("_parsed"), whole))
-        parsed = parsed.withColumn("_parsed", _with_quoted_tables(F.col("_parsed"), whole))
+    parsed = with_records(decoded, kind, keys_only)
     valid = (qf.json_array_framed(F.col("_text")) & F.col("_parsed").isNotNull()
              & F.forall("_parsed", lambda r: r.isNotNull()))
     return parsed.select(
@@ -186,19 +194,24 @@ def chosen_project_records(members: DataFrame, keep_archive: bool = False) -> Da
     return project_records(selected, keep_archive)
 
 
+def typed_response_record() -> list[Column]:
+    """The fields of the parsed response record ``rec``, keys and dates typed (bad ones null)."""
+    return [qf.strict_integer(F.col("rec.project_id")).alias("project_id"),
+            F.col("rec.entity_name").alias("entity_name"),
+            qf.strict_integer(F.col("rec.section_id")).alias("section_id"),
+            F.col("rec.section_name").alias("section_name"),
+            qf.strict_integer(F.col("rec.subsection_id")).alias("subsection_id"),
+            F.col("rec.subsection_name").alias("subsection_name"),
+            qf.leading_date(F.col("rec.updated_at")).alias("updated_at"),
+            F.col("rec.response").alias("response")]
+
+
 def parsed_response_elements(members: DataFrame, with_text: bool = False) -> DataFrame:
     """Every record of every parseable response file, project_id cast (bad ones null)."""
     extra = ["element"] if with_text else []
     return (_exploded(parsed_members(members, "responses"), with_text)
             .select("export_id", "archive", "member", "member_pos", "record_pos", *extra,
-                    qf.strict_integer(F.col("rec.project_id")).alias("project_id"),
-                    F.col("rec.entity_name").alias("entity_name"),
-                    qf.strict_integer(F.col("rec.section_id")).alias("section_id"),
-                    F.col("rec.section_name").alias("section_name"),
-                    qf.strict_integer(F.col("rec.subsection_id")).alias("subsection_id"),
-                    F.col("rec.subsection_name").alias("subsection_name"),
-                    qf.leading_date(F.col("rec.updated_at")).alias("updated_at"),
-                    F.col("rec.response").alias("response")))
+                    *typed_response_record()))
 
 
 def response_keys(members: DataFrame) -> DataFrame:

@@ -144,5 +144,5 @@ def current_mirror(table: VersionedTable) -> DataFrame:
 
 
 def mirrored_content(table: VersionedTable) -> DataFrame:
-    """The winners' bytes: one row per name with its content."""
-    return mirror_winners(mirror_log(table))
+    """The winners' bytes: one row per name with its content, also if a member was logged twice."""
+    return mirror_winners(mirror_log(table)).dropDuplicates(["member"])

@@ -3,25 +3,25 @@
 Members of one archive may arrive in different micro-batches and archives
 out of export_id order, so the snapshot cannot be folded forward batch by
 batch: a project list arriving late can replace an archive's chosen list.
-Each batch instead lands what it brought, keyed by batch id, and recomputes
-the snapshot rows of the projects it touches:
-
-* ``names/v=<b>``   (export_id, member_pos, member) of every member of batch b;
-* ``records/v=<b>`` the parsed records of every project list in batch b;
-* ``snapshot/v=<b>`` the snapshot after batch b: rows of ids listed in any
-  archive that batch b touched are recomputed from all landed records of
-  those ids (chosen lists only, last record by export_id and position);
-  every other row is carried over from the previous version;
-* ``store/v=<b>``   the store after batch b, written only when it changed.
-
-The store after a batch is the base store upserted with the snapshot rows
-that differ from it, exactly as the one-shot sync computes it, so the final
-store does not depend on how the stream was split. Rows already upserted in
-an earlier batch with identical values keep their write time, so no row is
-upserted twice for the same values. Every version is tied to its batch id
-and never rewritten once complete: Spark's checkpoint replays at most the
-last unfinished batch, with the same id and data, and that replay is a
-no-op for every step already done.
+The state therefore keeps what each project may fall back to, in tables whose
+buckets are rewritten one by one (:mod:`questionnaire_spark.sinks.buckets`):
+
+* ``lists``    the chosen list of every archive and the ids on it, by export_id;
+* ``records``  the records of all chosen lists, by project id;
+* ``snapshot`` the last record of every project, by project id;
+* ``base``     the store before the first batch, and ``store`` the store now, both
+  by project id.
+
+A batch looks up the archives whose lists it brings. Where one replaces the chosen
+list, the projects on either list are affected. Only their buckets are read and
+written again, so a batch costs what it brings, however much arrived before.
+
+A store bucket is the base store's, upserted with the snapshot rows that differ from
+it, exactly as the one-shot sync computes it, so the final store does not depend on how
+the stream was split. Rows already upserted with identical values keep their
+write time. Every version is tied to its batch id and never rewritten once complete:
+Spark's checkpoint replays at most the last unfinished batch, with the same id
+and data, and that replay is a no-op for every step already done.
 """
 
 from __future__ import annotations
@@ -33,91 +33,107 @@ from pyspark.sql.streaming import StreamingQuery
 from questionnaire_spark import functions as qf
 from questionnaire_spark import schemas
 from questionnaire_spark.operators import snapshots as snap_ops
-from questionnaire_spark.operators.records import project_records
-from questionnaire_spark.plans.sync import SNAPSHOT_SCHEMA, STORE_SCHEMA, SyncState
-from questionnaire_spark.sinks.files import mirror_members
+from questionnaire_spark.operators.records import chosen_project_lists, chosen_project_records
+from questionnaire_spark.plans.sync import SNAPSHOT_SCHEMA, STORE_SCHEMA
+from questionnaire_spark.sinks.buckets import BucketedTable
+from questionnaire_spark.sinks.files import MIRROR_COLUMNS, mirror_candidates
 from questionnaire_spark.sinks.versions import VersionedTable
 from questionnaire_spark.streaming.answers import member_stream
 
-NAMES_SCHEMA = "export_id bigint, member_pos int, member string"
-RECORDS_SCHEMA = ("export_id bigint, member_pos int, record_pos int, id bigint, entity_id bigint, "
+LISTS_SCHEMA = "export_id bigint, member_pos int, id bigint"
+RECORDS_SCHEMA = ("export_id bigint, record_pos int, id bigint, entity_id bigint, "
                   "entity_name string, template_name string, status string, created_at date, "
-                  "started_at date, completed_at date, custom_fields string")
+                  "started_at date, completed_at date")
+RECORD_COLUMNS = ("export_id", "record_pos", *schemas.PROJECT_COLUMNS)
+SNAPSHOT_ROW = (*schemas.SNAPSHOT_COLUMNS, "export_id")
 
 
 class StreamingSync:
-    """Per-batch sync logic; ``process`` is the ``foreachBatch`` function."""
-
-    def __init__(self, spark: SparkSession, root: str, base_store: DataFrame):
-        self.spark = spark
-        self.state = SyncState(spark, root)
-        self.base_store = base_store
-        self.names = VersionedTable(spark, f"{root}/names")
-        self.records = VersionedTable(spark, f"{root}/records")
-
-    def _landed(self, table: VersionedTable, upto: int, schema: str) -> DataFrame:
-        return table.read_versions([v for v in table.versions() if v <= upto], schema=schema)
-
-    def _snapshot(self, batch_id: int, batch_names: DataFrame) -> DataFrame:
-        names = self._landed(self.names, batch_id, NAMES_SCHEMA)
-        records = self._landed(self.records, batch_id, RECORDS_SCHEMA)
-        chosen = (names.where(F.col("member").endswith(schemas.PROJECT_LIST_SUFFIX))
-                  .groupBy("export_id").agg(F.max("member_pos").alias("member_pos")))
-        chosen_records = records.join(chosen, ["export_id", "member_pos"], "left_semi")
-        previous_version = self.state.snapshots.latest_before(batch_id)
-        if previous_version is None:
-            return snap_ops.merge_records(chosen_records).select(*schemas.SNAPSHOT_COLUMNS,
-                                                                 "export_id")
-        previous = self.state.snapshots.read(previous_version, schema=SNAPSHOT_SCHEMA)
-        touched = (batch_names.where(F.col("member").endswith(schemas.PROJECT_LIST_SUFFIX))
-                   .select("export_id").distinct())
-        affected = records.join(touched, "export_id", "left_semi").select("id").distinct()
-        recomputed = snap_ops.merge_records(
-            chosen_records.join(affected, "id", "left_semi"))
-        kept = previous.join(affected, "id", "left_anti")
-        return kept.unionByName(recomputed.select(*kept.columns))
-
-    def _store(self, batch_id: int, snapshot: DataFrame) -> None:
-        base = snap_ops.typed_store(self.base_store)
-        changes = snap_ops.changed_rows(snapshot, base)
-        previous_version = self.state.store.latest_before(batch_id)
-        previous = (None if previous_version is None
-                    else self.state.store.read(previous_version, schema=STORE_SCHEMA))
-        incoming = snap_ops.as_store_rows(changes)
-        if previous is not None:
-            # identical rows upserted earlier keep their write time
-            cols = list(schemas.SNAPSHOT_COLUMNS)
-            earlier = previous.select(*[F.col(c).alias(f"_p_{c}") for c in cols],
-                                      F.col("Timestamp").alias("_p_ts"))
-            cond = qf.null_safe_equal([incoming[c] for c in cols],
-                                      [earlier[f"_p_{c}"] for c in cols])
-            incoming = (incoming.join(earlier, cond, "left")
-                        .withColumn("Timestamp", F.coalesce("_p_ts", "Timestamp"))
-                        .select(*schemas.STORE_COLUMNS))
-        store = base.join(incoming.select(*snap_ops.STORE_KEYS), snap_ops.STORE_KEYS,
-                          "left_anti").unionByName(incoming)
-        if previous is not None and store.exceptAll(previous).isEmpty() \
-                and previous.exceptAll(store).isEmpty():
-            return
-        self.state.store.write(store, batch_id)
+    """Per-batch sync logic; ``process`` is the ``foreachBatch`` function.
+
+    A batch that affects few projects rewrites about as many of the ``buckets``; choose
+    their number so that one bucket of the store is a file of useful size. It is fixed by
+    the first batch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base_store: DataFrame, buckets: int = 16):
+        def table(name, key, schema):
+            return BucketedTable(spark, f"{root}/{name}", key, schema, buckets)
+
+        self.spark, self.base_store, self.buckets = spark, base_store, buckets
+        self.lists = table("lists", "export_id", LISTS_SCHEMA)
+        self.records = table("records", "id", RECORDS_SCHEMA)
+        self.snapshots = table("snapshot", "id", SNAPSHOT_SCHEMA)
+        self.base = table("base", "RowKey", STORE_SCHEMA)
+        self.store = table("store", "RowKey", STORE_SCHEMA)
+        self.mirror = VersionedTable(spark, f"{root}/mirror")
+
+    def _prepare(self) -> None:
+        if not self.base.is_complete(0):
+            self.base.rewrite(snap_ops.typed_store(self.base_store), 0, list(range(self.buckets)))
+
+    def _take_lists(self, batch: DataFrame, batch_id: int) -> list[int]:
+        """Bring the chosen lists and their records up to date; the buckets of affected projects."""
+        arrived = chosen_project_lists(batch).persist()
+        archives = self.lists.touched(arrived)
+        known = self.lists.read_before(batch_id, archives)
+        current = known.groupBy("export_id").agg(F.max("member_pos").alias("known_pos"))
+        better = (arrived.join(current, "export_id", "left")
+                  .where(F.col("known_pos").isNull() | (F.col("member_pos") > F.col("known_pos")))
+                  .select("export_id", "member_pos"))
+        added = chosen_project_records(batch).join(
+            better, ["export_id", "member_pos"], "left_semi").persist()
+        replaced = known.join(better.select("export_id"), "export_id", "left_semi")
+        affected = self.records.touched(added, replaced.where("id is not null"))
+
+        if not self.records.is_complete(batch_id):
+            kept = self.records.read_before(batch_id, affected).join(
+                better.select("export_id"), "export_id", "left_anti")
+            self.records.rewrite(kept.unionByName(added.select(*RECORD_COLUMNS)), batch_id, affected)
+        # last, since the steps above compare with the lists as they were
+        listed = (known.join(better.select("export_id"), "export_id", "left_anti")
+                  .unionByName(better.withColumn("id", F.lit(None).cast("bigint")))
+                  .unionByName(added.select("export_id", "member_pos", "id")))
+        self.lists.rewrite(listed, batch_id, archives)
+        added.unpersist()
+        arrived.unpersist()
+        return affected
+
+    def _store_rows(self, batch_id: int, affected: list[int]) -> DataFrame:
+        base = self.base.read(0, buckets=affected)
+        snapshot = self.snapshots.read(batch_id, buckets=affected)
+        incoming = snap_ops.as_store_rows(snap_ops.changed_rows(snapshot, base))
+        cols = list(schemas.SNAPSHOT_COLUMNS)
+        earlier = self.store.read_before(batch_id, affected).select(
+            *[F.col(c).alias(f"_p_{c}") for c in cols], F.col("Timestamp").alias("_p_ts"))
+        same = qf.null_safe_equal([incoming[c] for c in cols], [earlier[f"_p_{c}"] for c in cols])
+        incoming = (incoming.join(earlier, same, "left")
+                    .withColumn("Timestamp", F.coalesce("_p_ts", "Timestamp"))
+                    .select(*schemas.STORE_COLUMNS))
+        return base.join(incoming.select(*snap_ops.STORE_KEYS), snap_ops.STORE_KEYS,
+                         "left_anti").unionByName(incoming)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            batch_names = batch.select("export_id", "member_pos", "member")
-            self.names.write(batch_names, batch_id)
-            self.records.write(project_records(batch), batch_id)
-            if not self.state.snapshots.is_complete(batch_id):
-                self.state.snapshots.write(self._snapshot(batch_id, batch_names), batch_id)
-            snapshot = self.state.snapshots.read(batch_id, schema=SNAPSHOT_SCHEMA)
-            if not self.state.store.is_complete(batch_id):
-                self._store(batch_id, snapshot)
-            mirror_members(batch, self.state.mirror)
+            self._prepare()
+            if not self.store.is_complete(batch_id):
+                affected = self._take_lists(batch, batch_id)
+                merged = snap_ops.merge_records(self.records.read(batch_id, buckets=affected))
+                self.snapshots.rewrite(merged.select(*SNAPSHOT_ROW), batch_id, affected)
+                self.store.rewrite(self._store_rows(batch_id, affected), batch_id, affected)
+            # the log takes a batch's members once; the winner per name is found when it is read
+            self.mirror.write(mirror_candidates(batch).select(*MIRROR_COLUMNS), batch_id)
         finally:
             batch.unpersist()
 
     def current_store(self) -> DataFrame:
-        return self.state.current_store(self.base_store)
+        """The store after the last complete batch: buckets no batch touched are the base's."""
+        self._prepare()
+        version = self.store.current_version()
+        written = self.store.places(version)
+        untouched = [b for b in range(self.buckets) if b not in written]
+        return self.store.read(version).unionByName(self.base.read(0, buckets=untouched))
 
 
 def start_sync_stream(members: DataFrame, sync: StreamingSync, checkpoint: str,
@@ -129,9 +145,9 @@ def start_sync_stream(members: DataFrame, sync: StreamingSync, checkpoint: str,
 
 
 def run_sync_stream(spark: SparkSession, source_dir: str, base_store: DataFrame, root: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, buckets: int = 16) -> DataFrame:
     """Sync everything that has arrived under ``source_dir``; returns the store afterwards."""
-    sync = StreamingSync(spark, root, base_store)
+    sync = StreamingSync(spark, root, base_store, buckets)
     members = member_stream(spark, source_dir, max_files_per_trigger)
     start_sync_stream(members, sync, f"{root}/checkpoint").awaitTermination()
     return sync.current_store()
