@@ -142,3 +142,10 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Adds ``decoded``, the bytes behind each row's ids, to what :func:`encode_documents` gave."""
     return encoded.mapInArrow(_decoder(tokenizer), DECODED)
+
+
+def round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """:func:`encode_documents` and :func:`decode_documents` in one worker for each task."""
+    encode, decode = _encoder(tokenizer), _decoder(tokenizer)
+    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        lambda batches: decode(encode(batches)), DECODED)

@@ -29,9 +29,9 @@ TOUCHING = rf"[{WHITE}][{WHITE}]|\x{{00}}"
 MARK = r"([0-9A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{24F}])([!-&(-/:-@\[-`{}~])"
 
 #: Bytes of text encoded at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Pieces handed to the tokenizer at a time; what it returns is far larger than their ids.
-ENCODED_PIECES = 5000
+ENCODED_PIECES = 2000
 
 Encode = Callable[[list[str]], list[list[int]]]
 

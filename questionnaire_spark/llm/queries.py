@@ -40,8 +40,7 @@ def byte_bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes decoded from them."""
     tokenizer = byte_bpe.tokenizer_json(
         byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
-    encoded = byte_bpe.encode_documents(documents(spark, tables), tokenizer)
-    return byte_bpe.decode_documents(encoded, tokenizer).select(
+    return byte_bpe.round_trip(documents(spark, tables), tokenizer).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"), "split_characters")
