@@ -197,6 +197,18 @@ def choose_terms(texts: DataFrame) -> list[str]:
             .limit(TERMS).collect()]
 
 
+def _frequencies(size: int):
+    """Adds up, within a task, in how many of its documents each term occurs."""
+    def count(batches):
+        found = np.zeros(size, np.int64)
+        for batch in batches:
+            found += np.bincount(batch.column("terms").flatten().to_numpy(), minlength=size)
+        terms = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(terms, pa.int32()), pa.array(found[terms])], ["t", "n"])
+    return count
+
+
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per row of ``documents``: doc_id, held_out, score, predicted, evidence.
 
@@ -217,8 +229,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
                      "term-counts")
     total = vectors.count()
     frequency = np.zeros(len(terms))
-    for row in vectors.select(F.explode("terms").alias("t")).groupBy("t").count().collect():
-        frequency[row["t"]] = row["count"]
+    for row in (vectors.select("terms").mapInArrow(_frequencies(len(terms)), "t int, n bigint")
+                .groupBy("t").agg(F.sum("n").alias("n")).collect()):
+        frequency[row["t"]] = row["n"]
     rows = sorted(vectors.join(chosen, "doc_id").select("doc_id", "toxic", "terms", "counts")
                   .collect(), key=lambda r: (r["doc_id"], r["toxic"]))
     own = [(r["terms"], r["counts"]) for r in rows]
