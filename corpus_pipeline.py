@@ -45,13 +45,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, personal data replaced by its kind; n_chars follows the new text."""
-    found = find_personal_data(docs)
+    # under other names, since the search adds columns of its own
+    held = {c: f"_held_{k}" for k, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    found = find_personal_data(docs.withColumnsRenamed(held))
     masked = found.withColumn("text", masked_text(F.col("text"), F.col("spans")))
-    if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(
+    if "n_chars" in held:
+        masked = masked.withColumn(held["n_chars"], F.when(
             F.size("spans") > 0, F.length("text").cast(docs.schema["n_chars"].dataType))
-            .otherwise(F.col("n_chars")))
-    return masked.select(docs.columns)
+            .otherwise(F.col(held["n_chars"])))
+    return masked.select(*[F.col(held.get(c, c)).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
