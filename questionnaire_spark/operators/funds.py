@@ -72,7 +72,7 @@ def track_record(members: DataFrame, types: tuple[str, ...] = schemas.SERIES_TYP
 
 # ---------------------------------------------------------- current answers
 
-def current_answers(members: DataFrame, products: DataFrame) -> DataFrame:
+def newest_answers(members: DataFrame) -> DataFrame:
     """One answer per fund, template and question, from the fund's newest completed project.
 
     An older project never stands in for a newest one without answers. The internal
@@ -81,10 +81,14 @@ def current_answers(members: DataFrame, products: DataFrame) -> DataFrame:
     pair = ["entity_id", "template_name"]
     newest = (completed_projects(members).groupBy(*pair)
               .agg(F.max(F.struct(*AGE)).alias("n")).select(*pair, F.col("n.project_id").alias("project_id")))
-    answers = last_answers(latest_answer_rows(members).join(newest, "project_id"),
-                           [*pair, "project_id"])
+    return last_answers(latest_answer_rows(members).join(newest, "project_id"),
+                        [*pair, "project_id"])
+
+
+def current_answers(members: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`newest_answers` with the name of each fund."""
     names = products.select(F.col("product_id").alias("entity_id"), F.col("name").alias("fund_name"))
-    return answers.join(names, "entity_id", "left")
+    return newest_answers(members).join(names, "entity_id", "left")
 
 
 CURRENT_COLUMNS = ("entity_id", "template_name", *ANSWER_IDENTITY, "project_id", "fund_name",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from questionnaire_spark.operators import answers as ans
 from questionnaire_spark import functions as qf
 from questionnaire_spark.operators import exports as exp
-from questionnaire_spark.operators import funds, grids
+from questionnaire_spark.operators import fund_reports, funds, grids
 from questionnaire_spark.operators import profiles
 from questionnaire_spark.operators import projects as proj
 from questionnaire_spark.operators import records as rec
@@ -37,6 +37,7 @@ SYNC_AS_OF = date(2026, 12, 1)
 UPDATED_WINDOW = (date(2025, 1, 1), date(2025, 3, 31))
 STORE_PARTITION = "30000007"
 ID_BATCH_SIZE = 500
+SEARCH_TEXT = "valuation policy audit"
 #: A grid question with fixed headers, and the columns that its report gives them.
 HOLDINGS_QUESTION = 41310
 HOLDINGS_HEADERS = {"currency": "Currency", "pratas": "Pratas", "share_pct": "Share %",
@@ -427,3 +428,26 @@ def peer_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     products = tables.products(spark, tables_dir)
     current = funds.current_answers(_members(spark, tables_dir), products)
     return funds.peer_ranks(funds.peer_numbers(current, products))
+
+
+def fund_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fund_reports.fund_performance(_members(spark, tables_dir))
+
+
+def shared_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fund_reports.shared_holdings(_members(spark, tables_dir),
+                                        tables.products(spark, tables_dir))
+
+
+def unanswered_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fund_reports.unanswered_questions(_members(spark, tables_dir))
+
+
+def search_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fund_reports.search_answers(_members(spark, tables_dir),
+                                       tables.products(spark, tables_dir), SEARCH_TEXT)
+
+
+def questionnaire_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fund_reports.questionnaire_wide(_members(spark, tables_dir),
+                                           tables.products(spark, tables_dir), ESG_TEMPLATE)
