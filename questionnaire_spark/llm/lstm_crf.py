@@ -70,12 +70,15 @@ def emissions(tagger: Tagger, x: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def decode(tagger: Tagger, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The best labels (step, sequence). Label 0 stands for nothing found.
 
-    Sequences in which no step could gain by leaving label 0, whatever the
-    transitions, are all 0 without a search.
+    Sequences in which no step could gain by leaving label 0, even with the best
+    transitions into, within and out of a span, are all 0 without a search.
     """
     steps, _, count = scores.shape
     labels = np.zeros((steps, count), np.uint8)
-    gain = scores[:, 1:].max(axis=1) - scores[:, 0] + (tagger.moves.max() - tagger.moves[0, 0])
+    moves = tagger.moves - tagger.moves[0, 0]
+    into, within, out = moves[0, 1:].max(), moves[1:, 1:].max(), moves[1:, 0].max()
+    # a span at an edge of the sequence lacks one of the transitions, or both
+    gain = scores[:, 1:].max(axis=1) - scores[:, 0] + max(0, into, within, out, into + out)
     some = np.flatnonzero((gain > 0).any(axis=0))
     if not len(some):
         return labels

@@ -13,11 +13,13 @@ share hardly ever brings two of them together.
 3. In a block, pairs of groups are filtered by prefix and size, and their members
    compared by their whole sets. A pair that is linked already is not compared.
 
-Tables of numbers travel as packed arrays, a row for each range and batch.
+Tables of numbers travel as packed arrays, a row for each range that a batch has members in.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -90,6 +92,12 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
+def runs_of(keys: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(key, start, end) of each run of equal keys."""
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    yield from zip(keys[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(keys)])
+
+
 def _packed(part, doc_ids, sizes, counts, members, often=None) -> dict:
     """A row of PACKED: 40-bit members of some documents, end to end, and how many each has."""
     return {"part": part, "doc_ids": doc_ids.astype("<i8").tobytes(),
@@ -122,16 +130,14 @@ def _by_range(parts: int):
                 row += len(texts)
                 sizes = np.array([len(s) for s in sets])
                 members = np.concatenate(sets) >> np.uint64(24)
-                where = ((members * np.uint64(parts)) >> np.uint64(40)).astype(np.int64)
-                cells = np.bincount(where * len(ids) + np.repeat(np.arange(len(ids)), sizes),
-                                    minlength=parts * len(ids)).reshape(parts, len(ids))
-                members = members[np.argsort(where.astype(np.uint16), kind="stable")]
-                ends = np.cumsum(cells.sum(axis=1))
+                where = (members * np.uint64(parts)) >> np.uint64(40)
+                # small numbers are sorted much faster
+                order = np.argsort(where.astype(np.min_scalar_type(parts)), kind="stable")
+                members, owner = members[order], np.repeat(np.arange(len(ids)), sizes)[order]
                 rows = [_packed(int(ids[0]) % parts, ids, sizes, 0 * sizes, members[:0])]
-                for part, (end, counts) in enumerate(zip(ends, cells)):
-                    some = counts > 0
-                    rows.append(_packed(part, ids[some], sizes[some], counts[some],
-                                        members[end - counts.sum():end]))
+                for part, start, end in runs_of(where[order]):
+                    own, counts = np.unique(owner[start:end], return_counts=True)
+                    rows.append(_packed(part, ids[own], sizes[own], counts, members[start:end]))
                 yield from pa.Table.from_pylist(rows, _TYPES).to_batches()
     return cut
 
@@ -148,9 +154,10 @@ def _count_members(parts: int):
         back = (mix(ids.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
         members, often, rows = members[shared], often[shared], []
         starts = np.cumsum(kept) - kept
-        use = (kept > 0) | (counts == 0)
-        for part in np.unique(back[use]).tolist():
-            own = np.flatnonzero(use & (back == part))
+        use = np.flatnonzero((kept > 0) | (counts == 0))
+        use = use[np.argsort(back[use], kind="stable")]
+        for part, start, end in runs_of(back[use]):
+            own = use[start:end]
             rows.append(_packed(part, ids[own], sizes[own], kept[own],
                                 gather(members, starts[own], kept[own]),
                                 gather(often, starts[own], kept[own])))

@@ -52,10 +52,17 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Bytes and tokens of each document, and whether it exceeds TOKEN_LIMIT."""
-    counts = token_counts.count_tokens(documents(spark, tables),
-                                       new_run_dir(spark, "token-cache"),
-                                       tokenizer_file("byte_bpe_50k.json"))
+    """Bytes and tokens of each document, and whether it exceeds TOKEN_LIMIT.
+
+    The lower half of the doc_id range is taken as an earlier load, whose counts
+    the cache holds when all documents are counted.
+    """
+    docs, tokenizer = documents(spark, tables), tokenizer_file("byte_bpe_50k.json")
+    cache = new_run_dir(spark, "token-cache")
+    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    token_counts.fill_cache(docs.where(F.col("doc_id") <= ((low or 0) + (high or 0)) // 2),
+                            cache, tokenizer)
+    counts = token_counts.count_tokens(docs, cache, tokenizer)
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 

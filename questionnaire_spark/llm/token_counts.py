@@ -41,25 +41,17 @@ def read_cache(spark, cache_path: str) -> DataFrame:
     return spark.read.schema(CACHE_SCHEMA).parquet(cache_path)
 
 
-def count_tokens(documents: DataFrame, cache_path: str, tokenizer_path: str) -> DataFrame:
-    """One row per row of ``documents``: doc_id, n_bytes, n_tokens.
+def fill_cache(documents: DataFrame, cache_path: str, tokenizer_path: str) -> DataFrame:
+    """Encode the texts that the cache lacks and append their counts to it.
 
-    Texts are known by the SHA-256 of their UTF-8 bytes (null counts as empty;
-    nothing else is normalised, since it would change the count). Digests that
-    the cache lacks for this tokenizer's version are encoded once each, however
-    many documents share them, and appended to it. A run that fails between
-    the two leaves counts that the next run finds. Two runs that append the
-    same digest at once do no harm: repeated entries are read as one. The
-    tokenizer treats special strings within texts as it does by default and
-    adds none. Other columns of ``documents`` are ignored.
+    Returns (doc_id, digest, n_bytes) of every row.
     """
-    spark = documents.sparkSession
     version = tokenizer_version(tokenizer_path)
     texts = documents.select("doc_id", whole_text().alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     known = stored(texts.select("doc_id", "digest",
                                 F.octet_length("text").cast("bigint").alias("n_bytes")), "digests")
-    cached = read_cache(spark, cache_path).where(F.col("tokenizer") == version)
+    cached = read_cache(documents.sparkSession, cache_path).where(F.col("tokenizer") == version)
     misses = (known.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
               .join(cached, "digest", "left_anti")
               .withColumnRenamed("digest", "missing"))
@@ -70,6 +62,24 @@ def count_tokens(documents: DataFrame, cache_path: str, tokenizer_path: str) ->
     (chosen.select("text", "digest")
      .mapInArrow(_counter(tokenizer_path, version), CACHE_SCHEMA)
      .write.mode("append").parquet(cache_path))
-    counts = (read_cache(spark, cache_path).where(F.col("tokenizer") == version)
+    return known
+
+
+def count_tokens(documents: DataFrame, cache_path: str, tokenizer_path: str) -> DataFrame:
+    """One row per row of ``documents``: doc_id, n_bytes, n_tokens.
+
+    Texts are known by the SHA-256 of their UTF-8 bytes (null counts as empty;
+    nothing else is normalised, since it would change the count). Digests that
+    the cache lacks for this tokenizer's version are encoded once each, however
+    many documents share them, and appended to it. A run that fails between
+    the two leaves counts that the next run finds. Two runs that append the
+    same digest at once do no harm: repeated entries are read as one. The
+    tokenizer treats special strings within texts as it does by default and
+    adds none. Rows without a doc_id are counted like others. Other columns of
+    ``documents`` are ignored.
+    """
+    known = fill_cache(documents, cache_path, tokenizer_path)
+    counts = (read_cache(documents.sparkSession, cache_path)
+              .where(F.col("tokenizer") == tokenizer_version(tokenizer_path))
               .groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")))
     return known.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -14,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from questionnaire_spark.llm import (byte_bpe, exact_dedup, fingerprints, ngram_join, packing,
-                                     personal_data, pieces, suffix_dedup, token_counts, toxicity,
-                                     warc)
+from questionnaire_spark.llm import (byte_bpe, exact_dedup, fingerprints, lstm_crf, ngram_join,
+                                     packing, personal_data, pieces, suffix_dedup, token_counts,
+                                     toxicity, warc)
 from tests.llm.rows import SCHEMA, made_documents
 
 DOCS = [(i, t or "") for i, t, *_ in made_documents()]
@@ -96,6 +97,33 @@ def test_similar_documents_are_connected(docs, empty, monkeypatch, block):
     assert ngram_join.link_documents(empty).count() == 0
 
 
+def test_sets_do_not_depend_on_the_number_of_hash_ranges(spark):
+    texts = [" ".join(f"w{k % (9 + n)}" for k in range(40)) for n in range(4)] + ["one", "one", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def sets(parts):
+        return {r.doc_id: (r.n_shingles, r.prefix, r.members)
+                for r in ngram_join.shared_members(docs, parts).collect()}
+    assert len(sets(1)) == len(texts)
+    assert sets(70_000) == sets(1)
+
+
+def test_best_labels_equal_an_exhaustive_search():
+    rng = np.random.default_rng(2)
+    for _ in range(40):
+        tagger = lstm_crf.Tagger(3, 3)
+        tagger.moves = rng.normal(0, 2, (3, 3)).astype(np.float32)
+        scores = rng.normal([[[0]], [[-2]], [[-2]]], 1, (3, 5, 12)).astype(np.float32)
+        scores, lengths = scores.transpose(1, 0, 2), np.sort(rng.integers(1, 6, 12))[::-1]
+        found = lstm_crf.decode(tagger, scores, lengths)
+        for k, n in enumerate(lengths.tolist()):
+            def total(path):
+                return (sum(scores[t, y, k] for t, y in enumerate(path))
+                        + sum(tagger.moves[a, b] for a, b in itertools.pairwise(path)))
+            best = max(map(total, itertools.product(range(3), repeat=n)))
+            assert total(found[:n, k].tolist()) == pytest.approx(best, abs=1e-4)
+
+
 def test_fingerprints(docs, empty):
     got = {r.doc_id: r for r in fingerprints.compare_with_next(docs).collect()}
     for k, (i, text) in enumerate(DOCS):
