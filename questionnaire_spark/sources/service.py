@@ -24,9 +24,11 @@ import datetime as dt
 import importlib
 import io
 import json
+import re
 import urllib.parse
 import urllib.request
 import zipfile
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -197,6 +199,10 @@ EXPORT_REQUEST_FIELDS = ("export_id", "start_date", "end_date", "status", "date_
                          "exclude_documents", "exclude_notes", "project_ids", "options")
 
 
+#: Content of the members that a task hands on together.
+BATCH_BYTES = 4 << 20
+
+
 def expand_zip(export_id: int, archive: str, payload: bytes):
     """(export_id, archive, member, member_pos, modified_at, content) per ZIP entry, in order."""
     with zipfile.ZipFile(io.BytesIO(payload)) as zf:
@@ -207,6 +213,25 @@ def expand_zip(export_id: int, archive: str, payload: bytes):
             yield export_id, archive, info.filename, pos, stamp, zf.read(info)
 
 
+def member_batches(members: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Member rows in batches that are closed once their content reaches ``BATCH_BYTES``."""
+    rows, held = [], 0
+    for member in members:
+        rows.append(member)
+        held += len(member[-1])
+        if held >= BATCH_BYTES:
+            yield _member_batch(rows)
+            rows, held = [], 0
+    if rows:
+        yield _member_batch(rows)
+
+
+def _member_batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(column, field.type) for column, field in zip(zip(*rows), _MEMBER_ARROW)],
+        schema=_MEMBER_ARROW)
+
+
 def _request_of(row: dict) -> tuple[str, dict, dict | None]:
     if row.get("project_ids") is not None:
         return "POST", {}, {"project_ids": [str(i) for i in row["project_ids"]]}
@@ -228,7 +253,8 @@ def fetch_exports(requests: DataFrame, transport: str, transport_options: dict |
 
     ``requests`` carries ``export_id`` plus either a date window with its
     filters or ``project_ids``. Requests are spread over tasks by hash so
-    calls run in parallel; each task holds one archive at a time.
+    calls run in parallel; each task holds one archive at a time, and hands its
+    members on in batches of about ``BATCH_BYTES``.
     """
     present = [c for c in EXPORT_REQUEST_FIELDS if c in requests.columns]
     options = json.dumps(transport_options or {})
@@ -236,16 +262,11 @@ def fetch_exports(requests: DataFrame, transport: str, transport_options: dict |
     def call(batches):
         client = load_transport(transport, options)
         for batch in batches:
-            out = {k: [] for k in ("export_id", "archive", "member", "member_pos",
-                                   "modified_at", "content")}
             for row in batch.to_pylist():
                 method, params, body = _request_of(row)
-                payload = client.fetch(method, resource, params, body)
-                name = f"export-{row['export_id']}.zip"
-                for rec in expand_zip(row["export_id"], name, payload):
-                    for k, v in zip(out, rec):
-                        out[k].append(v)
-            yield pa.RecordBatch.from_pydict(out, schema=_MEMBER_ARROW)
+                yield from member_batches(expand_zip(
+                    row["export_id"], f"export-{row['export_id']}.zip",
+                    client.fetch(method, resource, params, body)))
 
     n = max(1, requests.sparkSession.sparkContext.defaultParallelism)
     return (requests.select(*present).repartition(n, "export_id")

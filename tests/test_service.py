@@ -95,3 +95,17 @@ def test_exports_expand_in_archive_order(spark, options):
                                 "ids array<string>")
     by_ids = service.fetch_exports(service.id_batch_requests(ids, 100), TRANSPORT, options)
     assert [(m["export_id"], m["member"]) for m in by_ids.collect()] == [(100, "projects.json")]
+
+
+def test_members_are_handed_on_before_all_are_read(monkeypatch):
+    monkeypatch.setattr(service, "BATCH_BYTES", 10)
+    read = []
+
+    def members():
+        for k, size in enumerate((4, 6, 0, 30, 1)):
+            read.append(k)
+            yield 7, "export-7.zip", f"m{k}", k, None, b"x" * size
+
+    batches = service.member_batches(members())
+    assert next(batches).column("member").to_pylist() == ["m0", "m1"] and read == [0, 1]
+    assert [b.column("member_pos").to_pylist() for b in batches] == [[2, 3], [4]]
