@@ -45,6 +45,7 @@ MEMBER_SCHEMA = ("export_id bigint, archive string, member string, member_pos in
                  "modified_at timestamp, content binary")
 PROJECT_FIELDS = ("id", "entity_id", "entity_name", "template_name", "status", "created_at",
                   "started_at", "completed_at")
+_SPACE = re.compile(r"[ \t\n\r]*")
 DATE_TYPES = ("created_at", "started_at", "completed_at", "updated_at")
 
 
@@ -106,6 +107,30 @@ def date_slices(start: str, end: str, days: int) -> list[tuple[str, str]]:
     return out
 
 
+def listed_records(payload: bytes) -> Iterator:
+    """The records of a JSON array, one at a time: only the array's text is held whole."""
+    text = payload.decode(json.detect_encoding(payload), "surrogatepass")
+    decode = json.JSONDecoder().raw_decode
+
+    def after_space(at: int) -> int:
+        return _SPACE.match(text, at).end()
+
+    at = after_space(0)
+    if not text.startswith("[", at):
+        raise ValueError("the listing is not a JSON array")
+    at = after_space(at + 1)
+    more = not text.startswith("]", at)
+    while more:
+        record, end = decode(text, at)
+        yield record
+        at = after_space(end)
+        more = text.startswith(",", at)
+        if more:
+            at = after_space(at + 1)
+    if not text.startswith("]", at) or after_space(at + 1) < len(text):
+        raise ValueError(f"the listing is not a JSON array beyond character {at}")
+
+
 def _text(v):
     if v is None:
         return None
@@ -134,16 +159,14 @@ class _ServiceReader(DataSourceReader):
         transport = load_transport(self.options["transport"],
                                    self.options.get("transport_options"))
         if self.resource in ("firms", "products"):
-            records = json.loads(transport.fetch("GET", self.resource))
-            for pos, r in enumerate(records):
+            for pos, r in enumerate(listed_records(transport.fetch("GET", self.resource))):
                 yield (pos, _text(r.get("id")) if isinstance(r, dict) else None,
                        json.dumps(r, ensure_ascii=False))
             return
         params = {"start_date": partition.start, "end_date": partition.end,
                   "status": self.options.get("status"),
                   "date_type": self.options.get("date_type")}
-        records = json.loads(transport.fetch("GET", "projects", params))
-        for pos, r in enumerate(records):
+        for pos, r in enumerate(listed_records(transport.fetch("GET", "projects", params))):
             yield (partition.start, partition.end, pos,
                    *[_text(r.get(f)) for f in PROJECT_FIELDS], _text(r.get("custom_fields")))
 

@@ -97,6 +97,17 @@ def test_exports_expand_in_archive_order(spark, options):
     assert [(m["export_id"], m["member"]) for m in by_ids.collect()] == [(100, "projects.json")]
 
 
+def test_listings_are_read_record_by_record():
+    payload = ' [ {"id": 1, "name": "a, ] \\" b"} ,\n{"id": 2}, null ] '.encode()
+    assert list(service.listed_records(payload)) == json.loads(payload)
+    assert list(service.listed_records(b"[]")) == []
+    found = service.listed_records(b'[{"id": 1}, {"id": ')
+    assert next(found) == {"id": 1}
+    for broken in (b'[{"id": 1}, {"id": ', b"[1, 2", b"[1, ]", b"[1] 2", b"{}", b"]", b""):
+        with pytest.raises(ValueError):
+            list(service.listed_records(broken))
+
+
 def test_members_are_handed_on_before_all_are_read(monkeypatch):
     monkeypatch.setattr(service, "BATCH_BYTES", 10)
     read = []
