@@ -25,7 +25,7 @@ from questionnaire_spark.sinks.versions import VersionedTable
 #: Unpacked bytes of the entries that one task reads in a row.
 RUN_BYTES = 64 << 20
 
-RUNS = "path string, archive string, first int, last int, error string"
+RUNS = "path string, archive string, first int, last int, size bigint, error string"
 MEMBERS = ("archive string, member string, member_pos int, modified_at timestamp, content binary, "
            "error string")
 LANDED = ("export_id bigint, archive string, member string, member_pos int, modified_at timestamp, "
@@ -39,31 +39,32 @@ def _open(path: str) -> zipfile.ZipFile:
 
 
 def _runs(wanted: re.Pattern | None, run_bytes: int):
-    """For each archive, runs (first, last) of its wanted entries, or why it cannot be read."""
-    def runs_of(path: str) -> Iterator[tuple[int | None, int | None, str | None]]:
+    """For each archive, runs of its wanted entries (first, last, unpacked bytes), or why it
+    cannot be read."""
+    def runs_of(path: str) -> Iterator[tuple[int | None, int | None, int, str | None]]:
         try:
             with _open(path) as archive:
                 first, size = None, 0
                 for k, entry in enumerate(archive.infolist()):
                     keep = wanted is None or wanted.search(entry.filename)
                     if first is not None and (not keep or size + entry.file_size > run_bytes):
-                        yield first, k - 1, None
+                        yield first, k - 1, size, None
                         first, size = None, 0
                     if keep:
                         first = k if first is None else first
                         size += entry.file_size
                 if first is not None:
-                    yield first, len(archive.infolist()) - 1, None
+                    yield first, len(archive.infolist()) - 1, size, None
         except UNREADABLE as error:
-            yield None, None, f"{type(error).__name__}: {error}"
+            yield None, None, 0, f"{type(error).__name__}: {error}"
 
     def scan(batches):
         for batch in batches:
-            rows = [{"path": r["path"], "archive": r["archive"], "first": a, "last": b, "error": e}
-                    for r in batch.to_pylist() for a, b, e in runs_of(r["path"])]
+            rows = [{"path": r["path"], "archive": r["archive"], "first": a, "last": b, "size": n,
+                     "error": e} for r in batch.to_pylist() for a, b, n, e in runs_of(r["path"])]
             yield pa.RecordBatch.from_pylist(rows, pa.schema(
                 [("path", pa.string()), ("archive", pa.string()), ("first", pa.int32()),
-                 ("last", pa.int32()), ("error", pa.string())]))
+                 ("last", pa.int32()), ("size", pa.int64()), ("error", pa.string())]))
     return scan
 
 
@@ -114,7 +115,10 @@ def archive_entries(files: DataFrame, names: str | None = None, run_bytes: int =
     folder = new_run_dir(files.sparkSession, "archive-runs")
     (files.mapInArrow(_runs(names and re.compile(names), run_bytes), RUNS).write.parquet(folder))
     runs = files.sparkSession.read.schema(RUNS).parquet(folder)
-    return runs.repartition("path", "first").mapInArrow(_entries, MEMBERS)
+    # runs are short rows that stand for much content, so Spark cannot size their partitions
+    size = runs.agg(F.sum("size")).first()[0] or 0
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, -(-size // run_bytes))
+    return runs.repartition(tasks, "path", "first").mapInArrow(_entries, MEMBERS)
 
 
 def read_archives(spark: SparkSession, path: str, export_ids: DataFrame, glob: str = "*.zip",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import zipfile
 
+from pyspark.sql import functions as F
+
 from questionnaire_spark.sources import archives
 
 ENTRIES = [("projects.json", b"[]"), ("../up é.txt", b"x" * 5000), ("twice", b"1"), ("twice", b"22"),
@@ -49,3 +51,10 @@ def test_runs_and_name_patterns(spark, tmp_path):
         entries = archives.archive_entries(files, r"\.txt$", size).collect()
         assert sorted((r.member_pos, len(r.content)) for r in entries) == [
             (k, k) for k in range(40) if k % 3]
+
+
+def test_archives_are_shared_out_by_their_content(spark, tmp_path):
+    pack(tmp_path / "1.zip", [(str(k), b"a" * 100) for k in range(40)])
+    entries = archives.archive_entries(archives.archive_files(spark, str(tmp_path)), run_bytes=200)
+    # 20 runs of two entries, which together take less room than one partition may hold
+    assert entries.select(F.spark_partition_id()).distinct().count() > 5
