@@ -100,12 +100,15 @@ class StreamingSync:
         return affected
 
     def _store_rows(self, batch_id: int, affected: list[int]) -> DataFrame:
-        base = self.base.read(0, buckets=affected)
+        # these tables grow with the projects: none is broadcast, which would send it through
+        # the Spark driver
+        base = self.base.read(0, buckets=affected).hint("merge")
         snapshot = self.snapshots.read(batch_id, buckets=affected)
         incoming = snap_ops.as_store_rows(snap_ops.changed_rows(snapshot, base))
         cols = list(schemas.SNAPSHOT_COLUMNS)
         earlier = self.store.read_before(batch_id, affected).select(
-            *[F.col(c).alias(f"_p_{c}") for c in cols], F.col("Timestamp").alias("_p_ts"))
+            *[F.col(c).alias(f"_p_{c}") for c in cols],
+            F.col("Timestamp").alias("_p_ts")).hint("merge")
         same = qf.null_safe_equal([incoming[c] for c in cols], [earlier[f"_p_{c}"] for c in cols])
         incoming = (incoming.join(earlier, same, "left")
                     .withColumn("Timestamp", F.coalesce("_p_ts", "Timestamp"))

@@ -93,3 +93,13 @@ def test_the_number_of_buckets_stays_fixed(spark, tmp_path):
         listed(spark, (1, 0, {1: "Started"})), 0)
     with pytest.raises(ValueError, match="4 buckets"):
         StreamingSync(spark, str(tmp_path), base_store(spark, [1]), 8).current_store()
+
+
+def test_tables_that_grow_are_not_broadcast(spark, tmp_path, capsys):
+    sync = StreamingSync(spark, str(tmp_path), base_store(spark, [1, 2]), BUCKETS)
+    sync.process(listed(spark, (1, 0, {1: "Started", 5: "Started"})), 0)
+    sync.process(listed(spark, (2, 0, {5: "Completed"})), 1)
+    capsys.readouterr()
+    sync._store_rows(1, list(range(BUCKETS))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
