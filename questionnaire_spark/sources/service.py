@@ -15,21 +15,24 @@ Two entry points, both running the network calls on executors:
 The transport is pluggable: ``transport`` names a class as ``module:Class``
 and ``transport_options`` holds its keyword arguments as JSON. It is built
 on the executor. :class:`HttpTransport` talks HTTP; callers bring the base
-address and credentials.
+address and credentials. A transport has ``fetch``, which returns a response; with
+``download``, which writes one to a file, no task holds a whole archive in memory.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import importlib
-import io
 import json
 import re
+import shutil
+import tempfile
 import urllib.parse
 import urllib.request
 import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -57,8 +60,7 @@ class HttpTransport:
         self.headers = dict(headers or {})
         self.timeout = timeout
 
-    def fetch(self, method: str, resource: str, params: dict | None = None,
-              body: dict | None = None) -> bytes:
+    def _open(self, method: str, resource: str, params: dict | None, body: dict | None):
         query = urllib.parse.urlencode({k: v for k, v in (params or {}).items() if v is not None})
         url = f"{self.base_url}/{resource}" + (f"?{query}" if query else "")
         data = json.dumps(body).encode() if body is not None else None
@@ -66,9 +68,18 @@ class HttpTransport:
         if data is not None:
             headers["Content-Type"] = "application/json"
         req = urllib.request.Request(url, data=data, method=method, headers=headers)
-        with urllib.request.urlopen(req, timeout=self.timeout) as resp:
+        return urllib.request.urlopen(req, timeout=self.timeout)
+
+    def fetch(self, method: str, resource: str, params: dict | None = None,
+              body: dict | None = None) -> bytes:
+        with self._open(method, resource, params, body) as resp:
             return resp.read()
 
+    def download(self, out: BinaryIO, method: str, resource: str, params: dict | None = None,
+                 body: dict | None = None) -> None:
+        with self._open(method, resource, params, body) as resp:
+            shutil.copyfileobj(resp, out)
+
 
 def load_transport(spec: str, options: str | None):
     module, _, name = spec.partition(":")
@@ -226,9 +237,17 @@ EXPORT_REQUEST_FIELDS = ("export_id", "start_date", "end_date", "status", "date_
 BATCH_BYTES = 4 << 20
 
 
-def expand_zip(export_id: int, archive: str, payload: bytes):
+def download(client, out: BinaryIO, *request) -> None:
+    """Write the response to ``out``, piece by piece if the transport can."""
+    if hasattr(client, "download"):
+        client.download(out, *request)
+    else:
+        out.write(client.fetch(*request))
+
+
+def expand_zip(export_id: int, archive: str, payload: BinaryIO):
     """(export_id, archive, member, member_pos, modified_at, content) per ZIP entry, in order."""
-    with zipfile.ZipFile(io.BytesIO(payload)) as zf:
+    with zipfile.ZipFile(payload) as zf:
         for pos, info in enumerate(zf.infolist()):
             if info.is_dir():
                 continue
@@ -276,8 +295,8 @@ def fetch_exports(requests: DataFrame, transport: str, transport_options: dict |
 
     ``requests`` carries ``export_id`` plus either a date window with its
     filters or ``project_ids``. Requests are spread over tasks by hash so
-    calls run in parallel; each task holds one archive at a time, and hands its
-    members on in batches of about ``BATCH_BYTES``.
+    calls run in parallel; each task keeps one archive at a time in a temporary
+    file, and hands its members on in batches of about ``BATCH_BYTES``.
     """
     present = [c for c in EXPORT_REQUEST_FIELDS if c in requests.columns]
     options = json.dumps(transport_options or {})
@@ -287,9 +306,10 @@ def fetch_exports(requests: DataFrame, transport: str, transport_options: dict |
         for batch in batches:
             for row in batch.to_pylist():
                 method, params, body = _request_of(row)
-                yield from member_batches(expand_zip(
-                    row["export_id"], f"export-{row['export_id']}.zip",
-                    client.fetch(method, resource, params, body)))
+                with tempfile.TemporaryFile() as payload:
+                    download(client, payload, method, resource, params, body)
+                    yield from member_batches(expand_zip(
+                        row["export_id"], f"export-{row['export_id']}.zip", payload))
 
     n = max(1, requests.sparkSession.sparkContext.defaultParallelism)
     return (requests.select(*present).repartition(n, "export_id")

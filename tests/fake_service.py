@@ -39,3 +39,15 @@ class FileService:
                     continue
                 zf.writestr(name, base64.b64decode(b64))
         return buf.getvalue()
+
+
+class DownloadService(FileService):
+    """Hands out archives as downloads only, a few bytes at a time."""
+
+    def fetch(self, method, resource, params=None, body=None):
+        raise AssertionError("an archive was asked for as a whole")
+
+    def download(self, out, method, resource, params=None, body=None):
+        payload = super().fetch(method, resource, params, body)
+        for k in range(0, len(payload), 7):
+            out.write(payload[k:k + 7])

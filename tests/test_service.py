@@ -97,6 +97,15 @@ def test_exports_expand_in_archive_order(spark, options):
     assert [(m["export_id"], m["member"]) for m in by_ids.collect()] == [(100, "projects.json")]
 
 
+def test_archives_are_downloaded_in_pieces(spark, options):
+    requests = spark.createDataFrame([(7, "2025-01-01", "2025-01-31")],
+                                     "export_id bigint, start_date string, end_date string")
+    fetched, downloaded = (
+        service.fetch_exports(requests, f"tests.fake_service:{name}", options)
+        .drop("modified_at").collect() for name in ("FileService", "DownloadService"))
+    assert downloaded == fetched and len(downloaded) == 2
+
+
 def test_listings_are_read_record_by_record():
     payload = ' [ {"id": 1, "name": "a, ] \\" b"} ,\n{"id": 2}, null ] '.encode()
     assert list(service.listed_records(payload)) == json.loads(payload)
