@@ -77,6 +77,10 @@ def load_response_history(spark: SparkSession, path: str, root: str,
     """
     tables = HistoryTables(spark, root)
     records = numbered_records(spark, path, range_bytes)
+    # both tables are made from the records, which are stored rather than parsed for each
+    folder = new_run_dir(spark, "history-records")
+    records.write.parquet(folder)
+    records = spark.read.schema(records.schema).parquet(folder)
     # record fields of landed archives that a document does not have
     placed = records.select(*[F.lit(None).cast(kind).alias(name) for name, kind in (
         ("export_id", "bigint"), ("archive", "string"), ("member", "string"), ("member_pos", "int"))],

@@ -49,3 +49,16 @@ def test_an_empty_history_and_a_missing_one(spark, tmp_path):
     assert history.load_response_history(spark, str(tmp_path / "empty"), str(tmp_path / "t")).count() == 0
     with pytest.raises(FileNotFoundError):
         history.load_response_history(spark, str(tmp_path / "none"), str(tmp_path / "t"))
+
+
+def test_both_tables_are_made_from_records_parsed_once(spark, tmp_path, monkeypatch):
+    plans, write = [], history.VersionedTable.write
+
+    def noted(self, df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(self, df, *args)
+
+    monkeypatch.setattr(history.VersionedTable, "write", noted)
+    (tmp_path / "history").write_text(json.dumps(RECORDS))
+    history.load_response_history(spark, str(tmp_path / "history"), str(tmp_path / "t"))
+    assert len(plans) == 2 and not any("from_json" in plan for plan in plans)
