@@ -272,3 +272,18 @@ def test_personal_data(spark, empty):
         assert fitting == personal_data.pattern_spans(r.text or "")
         assert len(fitting) == (r.doc_id % 6 < 4)
     assert personal_data.find_personal_data(empty).count() == 0
+
+
+def test_pieces_that_come_up_again_stay_remembered():
+    asked = []
+
+    def encode(texts):
+        asked.extend(texts)
+        return [[len(t)] * len(t) for t in texts]
+
+    memory = pieces.Remembered(encode, limit=1, longest=3)
+    for texts in (["a", "bb", "long"], ["a", "cc"], ["a", "bb", "", "long"], ["a"]):
+        lengths, ids = memory(pa.array(texts, pa.large_string()))
+        assert lengths.tolist() == [len(t) for t in texts]
+        assert ids.tolist() == [len(t) for t in texts for _ in t]
+    assert asked == ["a", "bb", "long", "cc", "bb", "", "long"]
