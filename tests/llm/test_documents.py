@@ -8,6 +8,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -108,6 +109,23 @@ def test_sets_do_not_depend_on_the_number_of_hash_ranges(spark):
     assert sets(70_000) == sets(1)
 
 
+def test_sets_are_hashed_and_counted_in_shares(monkeypatch):
+    numbers = np.random.default_rng(5).integers(0, 1 << 30, (300, 1000))
+    batch = pa.RecordBatch.from_pydict(
+        {"doc_id": list(range(300)), "text": [" ".join(map(str, row)) for row in numbers]})
+    tracemalloc.start()
+    try:
+        list(ngram_join._by_range(1)([batch]))
+        assert tracemalloc.get_traced_memory()[1] < 10 * batch.nbytes
+    finally:
+        tracemalloc.stop()
+
+    monkeypatch.setattr(ngram_join, "COUNTED", 10)
+    members = np.array([7, 3, 7, 12, 7, *range(100, 140), 3], np.uint64)
+    found = Counter(members.tolist())
+    assert ngram_join.occurrences(members).tolist() == [found[m] for m in members.tolist()]
+
+
 def test_best_labels_equal_an_exhaustive_search():
     rng = np.random.default_rng(2)
     for _ in range(40):
